@@ -1,0 +1,26 @@
+"""Size checks that decide whether a side of a join may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table that is broadcast to every task. Calendars and fee
+# schedules are far below this; anything larger takes a shuffled join instead.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows, reading no more than limit + 1."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unmarked and Spark plans a shuffled
+    join, so a dimension that grows with the data never floods executors.
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
