@@ -80,8 +80,9 @@ def resolve_arms(scenarios: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     and never gathered into one task.
 
     Output columns: ``keys``, then ``s_<assumption>`` and ``n_<assumption>``
-    for the seven assumptions, and ``s_rows`` / ``n_rows`` counting each arm's
-    rows.
+    for the seven assumptions, ``s_rows`` / ``n_rows`` counting each arm's
+    rows, and ``s_resolved`` / ``n_resolved``, true when the arm has rows and
+    they agree.
     """
     aggregates: list[Column] = []
     for label, prefix in ARM_PREFIX.items():
@@ -112,6 +113,7 @@ def resolve_arms(scenarios: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
         for name in schemas.ASSUMPTIONS:
             columns.append(F.when(F.col(f"{prefix}agree"), F.col(f"{prefix}{name}__min")).alias(f"{prefix}{name}"))
         columns.append(F.col(f"{prefix}rows"))
+        columns.append((F.col(f"{prefix}agree") & (F.col(f"{prefix}rows") > F.lit(0))).alias(f"{prefix}resolved"))
     return summary.select(*columns)
 
 
