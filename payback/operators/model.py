@@ -11,13 +11,15 @@ Each comparison sets two arms side by side over the calendar:
 Benefit is rounded to pence, cost keeps 6 places, net (benefit - cost) is
 rounded to pence again and cumulative net is its running total.
 
-Plan shape. Scenario rows are aggregated to one row per comparison (a single
-shuffle on ``comparison_id``, with map-side partial aggregation so a hot
-comparison collapses before the shuffle). That row is joined to the broadcast
-fee schedule and crossed with the broadcast calendar, giving one *wide* row per
-comparison and month that carries both arms. The running totals are a window
-partitioned by the same key, so it reuses the aggregate's partitioning and
-adds no shuffle. Every long-form series is a projection of the wide grid.
+Plan shape. Scenario rows are aggregated to one row per comparison (a shuffle
+on ``comparison_id``, with map-side partial aggregation so a hot comparison
+collapses before the shuffle). That row is joined to the broadcast fee
+schedule, range-partitioned by ``comparison_id`` into a fixed number of partitions and
+crossed with the broadcast calendar, giving one *wide* row per comparison and
+month that carries both arms. The running totals are a window partitioned by
+the same key, so it reuses that partitioning and adds no shuffle. Every
+long-form series is a projection of the wide grid, and every per-comparison
+report an aggregate on the same partitioning.
 """
 
 from __future__ import annotations
@@ -173,6 +175,15 @@ def comparison_inputs(scenarios: DataFrame, fees: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def grid_partitions(spark) -> int:
+    """Partitions for the monthly grid: the session's shuffle partition setting.
+
+    Size ``spark.sql.shuffle.partitions`` for the expanded grid (comparisons
+    times periods), not for the scenario table.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _year_num(month: Column) -> Column:
     return (F.floor((month - F.lit(1)) / F.lit(12)) + F.lit(1)).cast("int")
 
@@ -194,26 +205,39 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
     Columns a caller does not select are pruned, and the window disappears
     from plans that never read a running total.
     """
+    # Everything that is constant within a comparison is computed once per
+    # comparison, before the calendar multiplies the rows. The per-comparison
+    # rows are first range-partitioned on the key into an explicit number of
+    # partitions: adaptive execution would otherwise coalesce the small
+    # aggregate shuffle into a few tasks and leave the calendar expansion,
+    # many times larger, to them. Range partitions hold equal numbers of
+    # comparisons, and each comparison expands by the same factor, so tasks
+    # stay balanced; they also satisfy the clustering the window needs.
+    zero = F.lit(0).cast("decimal(17,6)")
+    spread = inputs.repartitionByRange(grid_partitions(inputs.sparkSession), *keys)
+    per_comparison = spread.withColumns(
+        {
+            "_base": per_month(F.col("s_base_value_add_year1_gbp")).cast("double"),
+            "_growth_factor": (F.lit(1) + per_month(F.col("s_growth_rate_yearly"))).cast("double"),
+            "_loyalty": per_month(F.col("s_loyalty_saving_yearly_gbp")).cast("double"),
+            "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 17, 6),
+            "_one_off": as_decimal(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 17, 6),
+            "_flat_benefit": as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2),
+            "_hire_cost": as_decimal(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 17, 6),
+            "_cycle": F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0)),
+        }
+    )
     m = F.col("month_index")
-    grid = inputs.crossJoin(broadcast_if_small(periods.select("month_index", "period_start_date")))
+    grid = per_comparison.crossJoin(broadcast_if_small(periods.select("month_index", "period_start_date")))
 
     # Sponsored arm: compounding benefit in double precision, fees as costs.
-    base = per_month(F.col("s_base_value_add_year1_gbp"))
-    growth = per_month(F.col("s_growth_rate_yearly"))
-    loyalty = per_month(F.col("s_loyalty_saving_yearly_gbp"))
-    compound = base.cast("double") * F.pow((F.lit(1) + growth).cast("double"), (m - F.lit(1)).cast("double"))
-    s_benefit = as_decimal(pence_from_double(compound + loyalty.cast("double")), 18, 2)
-    s_recurring = as_decimal(per_month(F.col("skills_charge_gbp")), 18, 6)
-    s_one_off = as_decimal(
-        F.when(m == F.lit(1), F.col("licence_fee_gbp") + F.col("visa_cost_gbp")).otherwise(F.lit(0)), 18, 6
-    )
+    compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")
+    s_benefit = as_decimal(pence_from_double(compound), 18, 2)
+    s_one_off = F.when(m == F.lit(1), F.col("_one_off")).otherwise(zero)
 
     # Baseline arm: flat benefit, a hire in month 1 and every |cycle| months after.
-    n_benefit = as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2)
-    cycle = F.abs(F.col("n_rehire_cycle_months").cast("long"))
-    hire_month = F.try_mod((m - F.lit(1)).cast("long"), F.nullif(cycle, F.lit(0))) == F.lit(0)
-    hire_cost = F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp")
-    n_cost = as_decimal(F.when(hire_month, hire_cost).otherwise(F.lit(0)), 18, 6)
+    hire_month = F.try_mod((m - F.lit(1)).cast("long"), F.col("_cycle")) == F.lit(0)
+    n_cost = F.when(hire_month, F.col("_hire_cost")).otherwise(zero)
 
     series = grid.select(
         *keys,
@@ -226,16 +250,15 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
         "skills_charge_gbp",
         "visa_cost_gbp",
         s_benefit.alias("s_benefit_gbp"),
-        s_recurring.alias("s_cost_recurring_gbp"),
-        s_one_off.alias("s_cost_one_off_gbp"),
-        n_benefit.alias("n_benefit_gbp"),
-        n_cost.alias("n_cost_gbp"),
+        as_decimal(F.col("_recurring"), 18, 6).alias("s_cost_recurring_gbp"),
+        as_decimal(s_one_off, 18, 6).alias("s_cost_one_off_gbp"),
+        as_decimal(F.col("_recurring") + s_one_off, 18, 6).alias("s_cost_gbp"),
+        F.col("_flat_benefit").alias("n_benefit_gbp"),
+        as_decimal(n_cost, 18, 6).alias("n_cost_gbp"),
     )
-    s_cost = as_decimal(F.col("s_cost_recurring_gbp") + F.col("s_cost_one_off_gbp"), 18, 6)
     series = series.withColumns(
         {
-            "s_cost_gbp": s_cost,
-            "s_net_gbp": as_decimal(pence(F.col("s_benefit_gbp") - s_cost), 18, 2),
+            "s_net_gbp": as_decimal(pence(F.col("s_benefit_gbp") - F.col("s_cost_gbp")), 18, 2),
             "n_net_gbp": as_decimal(pence(F.col("n_benefit_gbp") - F.col("n_cost_gbp")), 18, 2),
         }
     )
