@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payback.operators import model, reports
+from payback.operators import model, predictor, reports
+from payback.session import ensure_checkpoint_dir
 from payback.sources.tables import read_model_inputs
 
 
@@ -129,3 +130,9 @@ def advantage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard extract's rows, before they are written out."""
     return reports.dashboard_extract(wide_grid(spark, folder))
+
+
+def break_even_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening-model predictions of break-even for every comparison, trained on 80% of them."""
+    ensure_checkpoint_dir(spark)
+    return predictor.break_even_predictor(*read_model_inputs(spark, folder))
