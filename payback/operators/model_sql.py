@@ -190,3 +190,17 @@ SELECT comparison_id, 'no_sponsorship', year_num, 0, 0,
        CAST(ROUND(SUM(n_cost), 2) AS DECIMAL(18, 2)), CAST(ROUND(SUM(n_cost), 2) AS DECIMAL(18, 2))
 FROM wide GROUP BY comparison_id, year_num
 """
+
+COMPARISON_PAYBACK_SUMMARY_SQL = MONTHLY_GRID_CTE + """
+SELECT comparison_id, 'sponsorship' AS scenario_id, COUNT(*) AS n_months,
+       CAST(SUM(s_benefit) AS DECIMAL(20, 2)) AS total_benefit_gbp,
+       CAST(ROUND(SUM(s_cost), 2) AS DECIMAL(20, 2)) AS total_cost_gbp,
+       CAST(SUM(s_net) AS DECIMAL(20, 2)) AS total_net_gbp
+FROM wide GROUP BY comparison_id
+UNION ALL
+SELECT comparison_id, 'no_sponsorship', COUNT(*),
+       CAST(SUM(n_benefit) AS DECIMAL(20, 2)),
+       CAST(ROUND(SUM(n_cost), 2) AS DECIMAL(20, 2)),
+       CAST(SUM(n_net) AS DECIMAL(20, 2))
+FROM wide GROUP BY comparison_id
+"""

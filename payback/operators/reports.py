@@ -316,3 +316,33 @@ def advantage_quantiles(wide: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),
     )
+
+
+def comparison_payback_summary(wide: DataFrame) -> DataFrame:
+    """Horizon totals per comparison and arm: benefit, cost and net, for budgeting.
+
+    Benefit and net sum the pence-rounded monthly values; cost sums the
+    unrounded monthly costs and is rounded to pence at the end. Sums skip
+    nulls and are null when every month is null.
+    """
+    totals = wide.groupBy("comparison_id").agg(
+        F.sum("s_benefit_gbp").alias("s_benefit"),
+        F.sum("s_cost_gbp").alias("s_cost"),
+        F.sum("s_net_gbp").alias("s_net"),
+        F.sum("n_benefit_gbp").alias("n_benefit"),
+        F.sum("n_cost_gbp").alias("n_cost"),
+        F.sum("n_net_gbp").alias("n_net"),
+        F.count(F.lit(1)).alias("n_months"),
+    )
+
+    def arm(label: str, prefix: str) -> Column:
+        return F.struct(
+            F.lit(label).alias("scenario_id"),
+            as_decimal(F.col(f"{prefix}benefit"), 20, 2).alias("total_benefit_gbp"),
+            as_decimal(pence(F.col(f"{prefix}cost")), 20, 2).alias("total_cost_gbp"),
+            as_decimal(F.col(f"{prefix}net"), 20, 2).alias("total_net_gbp"),
+        )
+
+    return totals.select("comparison_id", "n_months", F.inline(F.array(arm(S, "s_"), arm(N, "n_")))).select(
+        "comparison_id", "scenario_id", "n_months", "total_benefit_gbp", "total_cost_gbp", "total_net_gbp"
+    )

@@ -136,3 +136,7 @@ def break_even_predictor(spark: SparkSession, folder: str) -> DataFrame:
     """Screening-model predictions of break-even for every comparison, trained on 80% of them."""
     ensure_checkpoint_dir(spark)
     return predictor.break_even_predictor(*read_model_inputs(spark, folder))
+
+
+def comparison_payback_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.comparison_payback_summary(wide_grid(spark, folder))

@@ -26,6 +26,10 @@ CASES = {
         lambda s, f, p: reports.break_even_histogram(model.build_wide(s, f, p)),
         model_sql.BREAK_EVEN_HISTOGRAM_SQL,
     ),
+    "comparison_payback_summary": (
+        lambda s, f, p: reports.comparison_payback_summary(model.build_wide(s, f, p)),
+        model_sql.COMPARISON_PAYBACK_SUMMARY_SQL,
+    ),
     "cost_components_by_year": (
         lambda s, f, p: reports.cost_components_by_year(model.build_wide(s, f, p)),
         model_sql.COST_COMPONENTS_BY_YEAR_SQL,
