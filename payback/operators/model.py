@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payback import schemas
 from payback.functions.money import as_decimal, pence, pence_from_double, per_month
@@ -213,17 +214,23 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
     # many times larger, to them. Range partitions hold equal numbers of
     # comparisons, and each comparison expands by the same factor, so tasks
     # stay balanced; they also satisfy the clustering the window needs.
-    zero = F.lit(0).cast("decimal(17,6)")
+    #
+    # Per row, money is carried as exact whole numbers of micro-pounds
+    # (cost) and pence (benefit, net, running totals), so the hot loop is
+    # long arithmetic inside generated code; decimals are made only for the
+    # columns a query selects.
     spread = inputs.repartitionByRange(grid_partitions(inputs.sparkSession), *keys)
     per_comparison = spread.withColumns(
         {
             "_base": per_month(F.col("s_base_value_add_year1_gbp")).cast("double"),
             "_growth_factor": (F.lit(1) + per_month(F.col("s_growth_rate_yearly"))).cast("double"),
             "_loyalty": per_month(F.col("s_loyalty_saving_yearly_gbp")).cast("double"),
-            "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 17, 6),
-            "_one_off": as_decimal(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 17, 6),
+            "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 18, 6),
+            "_recurring_u": _units(per_month(F.col("skills_charge_gbp")), 6),
+            "_one_off_c": _units(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 2),
             "_flat_benefit": as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2),
-            "_hire_cost": as_decimal(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 17, 6),
+            "_flat_c": _units(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 2),
+            "_hire_c": _units(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 2),
             "_cycle": F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0)),
         }
     )
@@ -232,12 +239,11 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
 
     # Sponsored arm: compounding benefit in double precision, fees as costs.
     compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")
-    s_benefit = as_decimal(pence_from_double(compound), 18, 2)
-    s_one_off = F.when(m == F.lit(1), F.col("_one_off")).otherwise(zero)
+    s_one_off_u = F.when(m == F.lit(1), F.col("_one_off_c") * F.lit(10_000)).otherwise(F.lit(0))
 
     # Baseline arm: flat benefit, a hire in month 1 and every |cycle| months after.
     hire_month = F.try_mod((m - F.lit(1)).cast("long"), F.col("_cycle")) == F.lit(0)
-    n_cost = F.when(hire_month, F.col("_hire_cost")).otherwise(zero)
+    n_cost_c = F.when(hire_month, F.col("_hire_c")).otherwise(F.lit(0))
 
     series = grid.select(
         *keys,
@@ -249,32 +255,95 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
         "licence_fee_gbp",
         "skills_charge_gbp",
         "visa_cost_gbp",
-        s_benefit.alias("s_benefit_gbp"),
-        as_decimal(F.col("_recurring"), 18, 6).alias("s_cost_recurring_gbp"),
-        as_decimal(s_one_off, 18, 6).alias("s_cost_one_off_gbp"),
-        as_decimal(F.col("_recurring") + s_one_off, 18, 6).alias("s_cost_gbp"),
-        F.col("_flat_benefit").alias("n_benefit_gbp"),
-        as_decimal(n_cost, 18, 6).alias("n_cost_gbp"),
+        "_recurring",
+        "_flat_benefit",
+        compound.alias("_compound"),
+        F.col("_recurring_u").alias("s_cost_recurring_u"),
+        s_one_off_u.cast("long").alias("s_cost_one_off_u"),
+        (F.col("_recurring_u") + s_one_off_u).cast("long").alias("s_cost_u"),
+        F.col("_flat_c").alias("n_benefit_c"),
+        n_cost_c.cast("long").alias("n_cost_c"),
     )
+    series = series.withColumn("s_benefit_c", _pence_of_double("_compound"))
+    series = series.withColumn("_s_diff_u", F.col("s_benefit_c") * F.lit(10_000) - F.col("s_cost_u"))
     series = series.withColumns(
         {
-            "s_net_gbp": as_decimal(pence(F.col("s_benefit_gbp") - F.col("s_cost_gbp")), 18, 2),
-            "n_net_gbp": as_decimal(pence(F.col("n_benefit_gbp") - F.col("n_cost_gbp")), 18, 2),
+            "s_net_c": _divide_half_away("_s_diff_u", 10_000),
+            "n_net_c": F.col("n_benefit_c") - F.col("n_cost_c"),
         }
     )
 
     running = Window.partitionBy(*keys).orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = series.withColumns(
         {
-            "s_cum_net_gbp": as_decimal(F.sum("s_net_gbp").over(running), 18, 2),
-            "n_cum_net_gbp": as_decimal(F.sum("n_net_gbp").over(running), 18, 2),
+            "s_cum_net_c": F.sum("s_net_c").over(running),
+            "n_cum_net_c": F.sum("n_net_c").over(running),
         }
     )
-    return series.withColumn(
-        "sponsorship_minus_no", as_decimal(pence(F.col("s_cum_net_gbp") - F.col("n_cum_net_gbp")), 18, 2)
+    series = series.withColumn("lead_c", F.col("s_cum_net_c") - F.col("n_cum_net_c"))
+    return series.withColumns(
+        {
+            "s_benefit_gbp": from_units(F.col("s_benefit_c"), 2),
+            "s_cost_recurring_gbp": F.col("_recurring"),
+            "s_cost_one_off_gbp": from_units(F.col("s_cost_one_off_u"), 6),
+            "s_cost_gbp": from_units(F.col("s_cost_u"), 6),
+            "n_benefit_gbp": F.col("_flat_benefit"),
+            "n_cost_gbp": from_units(F.col("n_cost_c") * F.lit(10_000), 6),
+            "s_net_gbp": from_units(F.col("s_net_c"), 2),
+            "n_net_gbp": from_units(F.col("n_net_c"), 2),
+            "s_cum_net_gbp": from_units(F.col("s_cum_net_c"), 2),
+            "n_cum_net_gbp": from_units(F.col("n_cum_net_c"), 2),
+            "sponsorship_minus_no": from_units(F.col("lead_c"), 2),
+        }
+    ).drop("_recurring", "_flat_benefit", "_compound", "_s_diff_u")
+
+
+# Doubles below 2^40 micro-pounds (about a million pounds) carry at least
+# 12 fraction bits after scaling, so their rounding error stays far below the
+# margin kept around half a micro-pound.
+_FAST_LIMIT = float(2**40)
+_TIE_MARGIN = 1e-3
+
+
+def _units(value: Column, scale: int) -> Column:
+    """Exact whole number of 10^-scale units of a decimal amount (computed per comparison)."""
+    return (value * F.lit(10**scale)).cast("long")
+
+
+def from_units(units: Column, scale: int) -> Column:
+    """A whole number of 10^-scale units as decimal(18, scale)."""
+    return (units.cast(T.DecimalType(18, 0)) / F.lit(10**scale)).cast(T.DecimalType(18, scale))
+
+
+def _divide_half_away(name: str, divisor: int) -> Column:
+    """``name / divisor`` for a long column, rounded half away from zero, in long arithmetic."""
+    half = divisor // 2
+    return F.expr(
+        f"CASE WHEN `{name}` < 0 THEN -((-`{name}` + {half}) div {divisor}) ELSE (`{name}` + {half}) div {divisor} END"
     )
 
 
+def _pence_of_double(name: str) -> Column:
+    """Pence of a double amount: rounded to 6 places, then to 2, both half away from zero.
+
+    Matches :func:`pence_from_double` exactly. The common case is decided in
+    double arithmetic: scaled to micro-pounds, a value well inside the fast
+    range whose fraction is not within the margin of one half rounds the
+    same way as its decimal form. Values near a tie or out of range take the
+    decimal path.
+    """
+    value = F.col(name)
+    scaled = F.abs(value * F.lit(1e6))
+    whole = F.floor(scaled)
+    fraction = scaled - whole
+    micros = whole + F.when(fraction > F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
+    pence_magnitude = F.floor((micros + F.lit(5_000)) / F.lit(10_000))
+    fast = (F.signum(value) * pence_magnitude).cast("long")
+    exact = (pence_from_double(value) * F.lit(100)).cast("long")
+    clear = (scaled < F.lit(_FAST_LIMIT)) & (F.abs(fraction - F.lit(0.5)) > F.lit(_TIE_MARGIN))
+    return F.when(value.isNull(), F.lit(None).cast("long")).when(clear, fast).otherwise(exact)
+
+
 def build_wide(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> DataFrame:
     """The wide monthly grid for every comparison in ``scenarios``."""
     return monthly_wide(comparison_inputs(scenarios, fees), periods)
@@ -375,12 +444,13 @@ def break_even(wide: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
     A shuffle-free aggregate: the grid is already partitioned on the key.
     """
-    ahead = wide.where(F.col("sponsorship_minus_no") > F.lit(0))
-    return ahead.groupBy(*keys).agg(
+    ahead = wide.where(F.col("lead_c") > F.lit(0))
+    firsts = ahead.groupBy(*keys).agg(
         F.min("month_index").alias("month_index"),
         F.min_by("period_start_date", "month_index").alias("period_start_date"),
-        F.min_by("sponsorship_minus_no", "month_index").alias("sponsorship_minus_no"),
+        F.min_by("lead_c", "month_index").alias("lead_c"),
     )
+    return firsts.select(*keys, "month_index", "period_start_date", from_units(F.col("lead_c"), 2).alias("sponsorship_minus_no"))
 
 
 def annual_wide(wide: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
@@ -392,15 +462,15 @@ def annual_wide(wide: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """
     yearly = wide.groupBy(*keys, "year_num").agg(
         F.min("period_start_date").alias("first_period"),
-        F.sum("s_net_gbp").alias("s_net_year"),
-        F.sum("n_net_gbp").alias("n_net_year"),
+        F.sum("s_net_c").alias("s_net_year"),
+        F.sum("n_net_c").alias("n_net_year"),
     )
     return yearly.select(
         *keys,
         "year_num",
         F.date_format("first_period", "yyyy-01-01").alias("year_start"),
-        as_decimal(F.col("s_net_year"), 18, 2).alias("s_net_gbp_year"),
-        as_decimal(F.col("n_net_year"), 18, 2).alias("n_net_gbp_year"),
+        from_units(F.col("s_net_year"), 2).alias("s_net_gbp_year"),
+        from_units(F.col("n_net_year"), 2).alias("n_net_gbp_year"),
     )
 
 

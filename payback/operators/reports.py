@@ -27,7 +27,7 @@ S, N = schemas.SPONSORED, schemas.BASELINE
 SEGMENT = ("comparison_id", "s_employer_size", "n_rehire_cycle_months")
 
 
-def _lead(col: str = "sponsorship_minus_no") -> Column:
+def _lead(col: str = "lead_c") -> Column:
     return F.col(col)
 
 
@@ -36,6 +36,11 @@ def _final(value: str) -> Column:
     return F.max_by(value, "month_index")
 
 
+def _money(units: Column) -> Column:
+    """Whole pence (from the grid's integer columns) as decimal(18,2)."""
+    return model.from_units(units, 2)
+
+
 def per_comparison_outcome(wide: DataFrame, keys: Sequence[str] = model.KEY) -> DataFrame:
     """Break-even month and lead, and the final lead, one row per comparison.
 
@@ -45,8 +50,8 @@ def per_comparison_outcome(wide: DataFrame, keys: Sequence[str] = model.KEY) ->
     ahead_month = F.when(_lead() > F.lit(0), F.col("month_index"))
     return wide.groupBy(*keys).agg(
         F.min(ahead_month).alias("break_even_month"),
-        F.min_by(_lead(), ahead_month).alias("break_even_advantage"),
-        _final("sponsorship_minus_no").alias("final_advantage"),
+        _money(F.min_by(_lead(), ahead_month)).alias("break_even_advantage"),
+        _money(_final("lead_c")).alias("final_advantage"),
     )
 
 
@@ -60,12 +65,12 @@ def headline_kpis(wide: DataFrame) -> DataFrame:
     year = F.col("year_num")
 
     def year_net(arm: str, n: int) -> Column:
-        return as_decimal(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_gbp"))), 18, 2)
+        return _money(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_c"))))
 
     return wide.groupBy("comparison_id").agg(
         F.min(ahead_month).alias("break_even_month"),
-        F.min_by(_lead(), ahead_month).alias("break_even_advantage"),
-        F.max(F.when(F.col("month_index") == F.lit(1), _lead())).alias("month1_advantage"),
+        _money(F.min_by(_lead(), ahead_month)).alias("break_even_advantage"),
+        _money(F.max(F.when(F.col("month_index") == F.lit(1), _lead()))).alias("month1_advantage"),
         year_net("s_", 3).alias("sponsorship_year3_net"),
         year_net("n_", 3).alias("no_sponsorship_year3_net"),
         year_net("s_", 5).alias("sponsorship_year5_net"),
@@ -79,18 +84,18 @@ def dashboard_extract(wide: DataFrame) -> DataFrame:
     year = F.col("year_num")
 
     def year_net(arm: str, n: int) -> Column:
-        return as_decimal(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_gbp"))), 18, 2)
+        return _money(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_c"))))
 
     rows = wide.groupBy(*SEGMENT).agg(
         F.min(ahead_month).alias("break_even_month"),
-        F.min_by(_lead(), ahead_month).alias("break_even_advantage"),
-        F.max(F.when(F.col("month_index") == F.lit(1), _lead())).alias("month1_advantage"),
+        _money(F.min_by(_lead(), ahead_month)).alias("break_even_advantage"),
+        _money(F.max(F.when(F.col("month_index") == F.lit(1), _lead()))).alias("month1_advantage"),
         year_net("s_", 3).alias("sponsorship_year3_net"),
         year_net("n_", 3).alias("no_sponsorship_year3_net"),
         year_net("s_", 5).alias("sponsorship_year5_net"),
         year_net("n_", 5).alias("no_sponsorship_year5_net"),
-        _final("s_cum_net_gbp").alias("final_sponsorship_cum_net"),
-        _final("n_cum_net_gbp").alias("final_no_sponsorship_cum_net"),
+        _money(_final("s_cum_net_c")).alias("final_sponsorship_cum_net"),
+        _money(_final("n_cum_net_c")).alias("final_no_sponsorship_cum_net"),
     )
     return rows.select(
         "comparison_id",
@@ -196,19 +201,19 @@ def cumulative_trough(wide: DataFrame) -> DataFrame:
     """
 
     def trough(arm: str) -> Column:
-        cum = F.col(f"{arm}cum_net_gbp")
+        cum = F.col(f"{arm}cum_net_c")
         return F.min(F.when(cum.isNotNull(), F.struct(cum.alias("cum"), F.col("month_index").alias("month"))))
 
     rows = wide.groupBy("comparison_id").agg(trough("s_").alias("s"), trough("n_").alias("n"))
     arms = [
         F.struct(
             F.lit(S).alias("scenario_id"),
-            F.col("s.cum").alias("trough_cum_net_gbp"),
+            _money(F.col("s.cum")).alias("trough_cum_net_gbp"),
             F.col("s.month").alias("trough_month_index"),
         ),
         F.struct(
             F.lit(N).alias("scenario_id"),
-            F.col("n.cum").alias("trough_cum_net_gbp"),
+            _money(F.col("n.cum")).alias("trough_cum_net_gbp"),
             F.col("n.month").alias("trough_month_index"),
         ),
     ]
@@ -232,7 +237,7 @@ def lead_reversals(wide: DataFrame) -> DataFrame:
         F.min(F.when(_lead() > F.lit(0), F.col("month_index"))).alias("break_even_month"),
         F.count(F.when(behind_after, F.lit(1))).alias("n_months_behind_after"),
         F.max(F.when(behind_after, F.col("month_index"))).alias("last_month_behind"),
-        _final("sponsorship_minus_no").alias("final_advantage"),
+        _money(_final("lead_c")).alias("final_advantage"),
     )
     return rows.where(F.col("break_even_month").isNotNull())
 
@@ -251,7 +256,7 @@ def months_in_lead(wide: DataFrame) -> DataFrame:
 def final_advantage(wide: DataFrame) -> DataFrame:
     """Lead at the largest month per comparison, with the sponsored arm's size."""
     rows = wide.groupBy("comparison_id", "s_employer_size").agg(
-        _final("sponsorship_minus_no").alias("final_advantage"),
+        _money(_final("lead_c")).alias("final_advantage"),
     )
     return rows.withColumnRenamed("s_employer_size", "employer_size")
 
