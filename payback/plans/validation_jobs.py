@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payback.operators import model, validate
 from payback.sources import csv_intake
+from payback.sources import periods as periods_source
 from payback.sources.tables import read_model_inputs, read_table
 
 
@@ -71,3 +72,8 @@ def reconcile_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoint_accuracy_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
     return validate.checkpoint_accuracy_by_analyst(reconcile_checkpoints(spark, folder))
+
+
+def period_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Regenerate the calendar from its first date and length, as a replacement for a shipped file."""
+    return periods_source.spine_like(read_table(spark, folder, "periods"))

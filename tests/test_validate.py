@@ -1,10 +1,13 @@
 """Input checks on deliberately damaged rows."""
 
 import datetime
+import os
 from decimal import Decimal as D
 
 from payback import schemas
 from payback.operators import validate
+from payback.sources.periods import period_spine, spine_like
+from payback.sources.tables import read_table
 from tests.helpers import BASELINE_ROW, FEE_ROWS, SPONSORED_ROW, periods_rows, with_values
 
 
@@ -87,3 +90,12 @@ def test_reconcile_fails_missing_rows(spark):
     assert (rows[1].actual_cum_net_gbp, rows[1].ok) == (None, False)
     accuracy = validate.checkpoint_accuracy_by_analyst(validate.reconcile_checkpoints(checkpoints, cumulative)).collect()
     assert [(r.n_checkpoints, r.n_ok, r.n_missing, r.ok_share) for r in accuracy] == [(2, 1, 1, 0.5)]
+
+
+def test_generated_spine_round_trips_the_calendar(spark, data_root):
+    shipped = read_table(spark, os.path.join(data_root, "sf0.01"), "periods")
+    regenerated = spine_like(shipped)
+    assert regenerated.exceptAll(shipped).count() == 0 and shipped.exceptAll(regenerated).count() == 0
+    assert validate.check_period_spine(period_spine(spark, datetime.date(2025, 10, 1), 60)).count() == 0
+    rows = period_spine(spark, datetime.date(2025, 10, 17), 14).collect()
+    assert [(r.month_index, r.period_start_date) for r in rows] == periods_rows(14)
