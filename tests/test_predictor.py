@@ -1,4 +1,4 @@
-"""The screening model, judged on held-out comparisons."""
+"""The screening model, checked on held-out comparisons."""
 
 import os
 
