@@ -72,7 +72,13 @@ DASHBOARD = T.StructType(
     ]
 )
 
+# Each job keeps its tables in its own database, so one job's reload never
+# changes the tables another job's result reads.
 MODEL_DATABASE = "payback_model"
+REFRESH_DATABASE = "payback_refresh"
+INPUT_DATABASE = "payback_inputs"
+PIPELINE_DATABASE = "payback_pipeline"
+MERGE_DATABASE = "payback_merge"
 REPORT_DATABASE = "payback_reports"
 
 
@@ -115,7 +121,7 @@ def incremental_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     scenarios, fees, periods = read_model_inputs(spark, folder)
     changes = read_table(spark, folder, "scenario_revisions")
-    db = database(spark, MODEL_DATABASE)
+    db = database(spark, REFRESH_DATABASE)
 
     monthly = write_monthly_results(spark, model.monthly_results(model.build_wide(scenarios, fees, periods)), db)
     merged = revisions.scenario_revision_upsert(scenarios, changes)
@@ -172,7 +178,7 @@ def scenario_table_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Create and reload the typed input tables twice; the second run must change nothing."""
     scenarios, fees, periods = read_model_inputs(spark, folder)
     inputs = {"scenarios": scenarios, "fees": fees, "periods": periods}
-    db = database(spark, MODEL_DATABASE)
+    db = database(spark, INPUT_DATABASE)
     for _ in range(2):
         tables = catalog.reload_model_inputs(spark, db, inputs)
     catalog.table_row_counts(spark, tables).collect()
@@ -217,8 +223,8 @@ def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """
     intake = read_table(spark, folder, "scenario_csv")
     _, fees, periods = read_model_inputs(spark, folder)
-    db = database(spark, MODEL_DATABASE)
-    reports_db = database(spark, REPORT_DATABASE)
+    db = database(spark, PIPELINE_DATABASE)
+    reports_db = db
 
     rejects = csv_intake.scenario_csv_rejects(intake)
     rejects.write.mode("overwrite").saveAsTable(f"`{db}`.`intake_rejects`")
@@ -256,7 +262,7 @@ def merged_scenarios_table(spark: SparkSession, folder: str) -> DataFrame:
     """Scenarios after the revision merge, written in place of the scenarios table."""
     scenarios = read_table(spark, folder, "scenarios")
     changes = read_table(spark, folder, "scenario_revisions")
-    db = database(spark, MODEL_DATABASE)
+    db = database(spark, MERGE_DATABASE)
     merged = revisions.scenario_revision_upsert(scenarios, changes)
     target = catalog.create_table(spark, db, "scenarios_merged", schemas.SCENARIOS)
     catalog.reload_table(merged, target)

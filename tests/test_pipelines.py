@@ -54,7 +54,7 @@ def test_end_to_end_equals_break_even_of_accepted_rows(spark, folder):
     _, fees, periods = read_model_inputs(spark, folder)
     accepted = csv_intake.scenario_csv_load(read_table(spark, folder, "scenario_csv")).drop("file_name", "line_no")
     assert same(result, model.break_even(model.build_wide(accepted, fees, periods)))
-    counts = {r.view_name: r.n_rows for r in spark.table("payback_model.view_counts").collect()}
+    counts = {r.view_name: r.n_rows for r in spark.table("payback_pipeline.view_counts").collect()}
     assert set(counts) == {
         "v_params_monthly", "v_monthly_benefits_step1", "v_monthly_costs", "v_monthly_net",
         "v_annual_summary", "v_cumulative_net", "v_break_even_hint",
