@@ -13,6 +13,7 @@ CASES = {
     "fee_lookup": (lambda s, f, p: model.fee_lookup(s, f), model_sql.FEE_LOOKUP_SQL),
     "monthly_benefits": (lambda s, f, p: model.monthly_benefits(model.build_wide(s, f, p)), model_sql.MONTHLY_BENEFITS_SQL),
     "monthly_costs": (lambda s, f, p: model.monthly_costs(model.build_wide(s, f, p)), model_sql.MONTHLY_COSTS_SQL),
+    "monthly_net": (lambda s, f, p: model.monthly_net(model.build_wide(s, f, p)), model_sql.MONTHLY_NET_SQL),
     "cumulative_net": (lambda s, f, p: model.cumulative_net(model.build_wide(s, f, p)), model_sql.CUMULATIVE_NET_SQL),
     "cumulative_advantage": (
         lambda s, f, p: model.cumulative_advantage(model.build_wide(s, f, p)),
