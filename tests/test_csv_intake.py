@@ -1,10 +1,14 @@
 """Parsing of raw CSV intake lines."""
 
+import os
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from payback import schemas
 from payback.operators import revisions
 from payback.sources import csv_intake
+from payback.sources.tables import read_table
 from tests.helpers import BASELINE_ROW, SPONSORED_ROW
 
 HEADER = "﻿comparison_id,scenario_id,employer_size,rehire_cycle_months,base_value_add_year1_gbp," \
@@ -107,3 +111,15 @@ def test_merge_takes_last_line_per_key_and_is_idempotent(spark):
     ]
     again = revisions.merge_intake(merged, accepted)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_given_intake_splits_into_accepted_and_rejected(spark, data_root):
+    for table_set in ("odd", "sf0.01"):
+        raw = read_table(spark, os.path.join(data_root, table_set), "scenario_csv")
+        text = F.regexp_replace(F.col("line"), "\r$", "")
+        data_lines = raw.where((F.col("line_no") != 1) & (text != "")).select("file_name", "line_no").distinct()
+        accepted = csv_intake.scenario_csv_load(raw).select("file_name", "line_no")
+        rejected = csv_intake.scenario_csv_rejects(raw).select("file_name", "line_no")
+        both = accepted.unionByName(rejected)
+        assert accepted.join(rejected, ["file_name", "line_no"]).count() == 0
+        assert both.distinct().exceptAll(data_lines).count() == 0 and data_lines.exceptAll(both.distinct()).count() == 0
