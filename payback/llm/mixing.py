@@ -20,12 +20,12 @@ from payback.llm import tables
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of all words, and the most copies of a source.
 MIX_SHARE = 1.5
-MAX_copies() = 2
+MAX_COPIES = 2
 #: Bits of the hash that each histogram resolves, and the number of histograms.
 BITS, LEVELS = 12, 3
 
 
-def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_copies()) -> DataFrame:
+def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_COPIES) -> DataFrame:
     """Add ``target`` to a table of one row per ``source`` with its ``source_size``.
 
     Sources are weighted in code-point order, null last. Targets are in
@@ -108,7 +108,7 @@ def _plan(docs: DataFrame, weights, share: float, max_copies: int) -> tuple[Data
 
 
 def mix_sources(
-    docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_copies()
+    docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_COPIES
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -125,7 +125,7 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_copies()) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it.
 
     Documents without words go, since the mix takes nothing of them.
