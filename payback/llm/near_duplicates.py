@@ -159,7 +159,8 @@ def similar_links(groups: DataFrame, docs: DataFrame, similarity: int = SIMILARI
     hubs = groups.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
     pairs = groups.join(hubs, "key").where("doc_id != hub").groupBy("hub", F.col("doc_id").alias("member"))
     pairs = tables.store(pairs.agg(F.max("size").alias("size"), F.max(F.col("n") > 2).alias("family")), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct()
+    # The ids grow with the documents, so they are never sent to every task.
+    wanted = pairs.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct().hint("merge")
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_pack_sets, "doc_id:bigint,shingles:binary")
     sets = tables.store(sets, "near-sets")
     pairs = pairs.join(sets.select(F.col("doc_id").alias("member"), F.col("shingles").alias("member_set")), "member")
@@ -212,7 +213,7 @@ def without_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Da
     Of rows that repeat an id one stays. A row without an id cannot be told from others and stays.
     """
     groups = tables.store(group_near_duplicates(docs, similarity).select("doc_id", "kept"), "near-kept")
-    rest = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    rest = docs.join(groups.where("NOT kept").select("doc_id").hint("merge"), "doc_id", "left_anti")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = rest.join(repeated, "doc_id", "left_anti")
     return once.unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
