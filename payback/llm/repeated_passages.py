@@ -3,15 +3,14 @@
 A start position is dropped as soon as what follows it is known to be unique, and
 ranked again over a longer stretch otherwise. Three rounds do that:
 
-1. Every 200-byte string is stood for by its least 40-byte part, by hash. Neighbouring
-   strings share that part, so a text of n bytes gives about n / 80 stretches. Those whose part
+1. Every 200-byte string is stood for by its least 100-byte part, by hash. Neighbouring
+   strings share that part, so a text of n bytes gives about n / 50 stretches. Those whose part
    occurs once hold nothing repeated.
 2. The other stretches are compared as a whole. Equal ones are repeated throughout.
 3. Only where a stretch has no equal, at the edges of repeated passages, each of its
    200-byte strings is compared by itself.
 
-Spark counts and joins the hashes; texts with an exact copy are settled at once and
-only one of them is searched.
+Spark counts and joins the hashes. Texts are shuffled in compressed form.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from payback.llm import tables, textscan
 
-LENGTH, PART = 200, 40
+LENGTH, PART = 200, 100
 #: Bytes of a text that are searched at once. Places within them take 20 bits.
 PIECE_BYTES = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
@@ -89,17 +88,33 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last", "part", "whole"])
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd", 3)
+    for batch in batches:
+        texts = [(text or "").encode() for text in batch.column("text").to_pylist()]
+        packed = pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), packed], ["doc_id", "n_bytes", "packed"])
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.mapInArrow(_pack_texts, "doc_id:bigint,n_bytes:bigint,packed:binary")
+
+
+def _unpack(row: dict) -> bytes:
+    return pa.Codec("zstd").decompress(row["packed"], row["n_bytes"], asbytes=True)
+
+
 def _each_string(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and place of every 200-byte string in the open stretches of a text."""
-    for batch in batches:
-        for doc, text, opened in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "opened")), strict=True):
-            data = np.frombuffer(text.encode(), np.uint8)
-            for o in opened:
-                hashes = Hashes(data[o["first"] : o["last"] + LENGTH])
-                at = np.arange(o["last"] - o["first"] + 1)
-                found = pa.array(hashes.of(at, at + LENGTH).view(np.int64))
-                columns = [pa.array(np.full(len(at), doc)), pa.array(at + o["first"]), found, pa.array(np.full(len(at), o["alone"]))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "string", "alone"])
+    for row in (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+        data, parts = np.frombuffer(_unpack(row), np.uint8), []
+        for o in row["opened"]:
+            hashes = Hashes(data[o["first"] : o["last"] + LENGTH])
+            at = np.arange(o["last"] - o["first"] + 1)
+            parts.append((at + o["first"], hashes.of(at, at + LENGTH).view(np.int64), np.full(len(at), o["alone"])))
+        first, found, alone = map(np.concatenate, zip(*parts, strict=True))
+        columns = [np.full(len(first), row["doc_id"]), first, found, alone]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "first", "string", "alone"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -116,7 +131,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Of equal stretches one stands for all in the comparison with stretches that have no equal.
     opened = ranked.where(F.col("open") & (F.struct("doc_id", "first") == F.col("one")))
     opened = opened.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", (F.col("n") == 1).alias("alone"))).alias("opened"))
-    strings = docs.join(opened.hint("merge"), "doc_id").mapInArrow(_each_string, "doc_id:bigint,first:bigint,string:bigint,alone:boolean")
+    strings = _packed(docs).join(opened.hint("merge"), "doc_id").mapInArrow(_each_string, "doc_id:bigint,first:bigint,string:bigint,alone:boolean")
     strings = tables.store(strings, "repeat-strings")
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     edges = strings.where("alone").join(again, "string").select("doc_id", "first", F.col("first").alias("last"))
@@ -127,24 +142,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the covered bytes out of each text."""
     for batch in batches:
         rows = []
-        for doc, text, spans, copies in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans", "copies")), strict=True):
-            data = (text or "").encode()
-            if copies > 1 and len(data) >= LENGTH:
-                spans = [{"first": 0, "last": len(data) - LENGTH}]
-            kept, at, removed, runs = hashlib.sha256(), 0, 0, 0
-            pieces = []
-            for s in sorted(spans or [], key=lambda s: s["first"]):
-                if pieces and s["first"] <= pieces[-1][1]:
-                    pieces[-1][1] = max(pieces[-1][1], s["last"] + LENGTH)
+        for row in (row for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+            data, covered = _unpack(row), []
+            for s in sorted(row["spans"] or [], key=lambda s: s["first"]):
+                if covered and s["first"] <= covered[-1][1]:
+                    covered[-1][1] = max(covered[-1][1], s["last"] + LENGTH)
                 else:
-                    pieces.append([s["first"], s["last"] + LENGTH])
-            for begin, end in pieces:
+                    covered.append([s["first"], s["last"] + LENGTH])
+            kept, at = hashlib.sha256(), 0
+            for begin, end in covered:
                 kept.update(data[at:begin])
-                at, removed, runs = end, removed + end - begin, runs + 1
+                at = end
             kept.update(data[at:])
-            rows.append((doc, len(data), removed, runs, kept.hexdigest()))
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-        yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], _RESULT)
+            removed = sum(end - begin for begin, end in covered)
+            rows.append((row["doc_id"], len(data), removed, len(covered), kept.hexdigest()))
+        yield pa.RecordBatch.from_pylist([dict(zip(_RESULT.names, r, strict=True)) for r in rows], _RESULT)
 
 
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
@@ -159,13 +171,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     table gives an empty result. Other columns play no part.
     """
     docs = docs.select("doc_id", "text")
-    light = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"))
-    copies = light.groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies")).where("copies > 1")
-    copies = tables.store(light.join(copies, "digest").select("doc_id", "copies", (F.col("doc_id") > F.col("one")).alias("later")), "repeat-copies")
-    searched = docs.where(F.octet_length("text") >= LENGTH).join(copies.where("later").select("doc_id").hint("merge"), "doc_id", "left_anti")
-    spans = repeated_spans(searched).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    whole = docs.join(spans.hint("merge"), "doc_id", "left").join(copies.select("doc_id", "copies").hint("merge"), "doc_id", "left")
-    whole = whole.select("doc_id", "text", "spans", F.coalesce("copies", F.lit(1)).alias("copies"))
+    spans = repeated_spans(docs.where(F.octet_length("text") >= LENGTH))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    whole = _packed(docs).join(spans.hint("merge"), "doc_id", "left")
     return whole.mapInArrow(_cut, "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string")
 
 
