@@ -121,7 +121,7 @@ def fit_network(docs: DataFrame, classes: np.ndarray, rounds: int = ROUNDS) -> n
     flat = np.concatenate([random.normal(0, 0.1, int(np.prod(s))) * (len(s) > 1) for s in _SHAPES]).astype(np.float32)
     for _ in range(rounds):
         trained = docs.select("text").mapInArrow(_train(flat, classes), "place:bigint,value:double,n:bigint")
-        mean = F.sum("value") / F.sum("n")
+        mean = F.try_divide(F.sum("value"), F.sum("n"))
         for place, value in trained.groupBy("place").agg(mean).collect():  # one row for each weight
             flat[place] = flat[place] if value is None else value
     return flat
