@@ -265,10 +265,10 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
         n_cost_c.cast("long").alias("n_cost_c"),
     )
     series = series.withColumn("s_benefit_c", _pence_of_double("_compound"))
-    series = series.withColumn("_s_diff_u", F.col("s_benefit_c") * F.lit(10_000) - F.col("s_cost_u"))
+    series = series.withColumn("s_beyond", F.col("_compound").isNotNull() & F.col("s_benefit_c").isNull())
     series = series.withColumns(
         {
-            "s_net_c": _divide_half_away("_s_diff_u", 10_000),
+            "s_net_c": _net_pence("s_benefit_c", "s_cost_u"),
             "n_net_c": F.col("n_benefit_c") - F.col("n_cost_c"),
         }
     )
@@ -276,7 +276,8 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
     running = Window.partitionBy(*keys).orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = series.withColumns(
         {
-            "s_cum_net_c": F.sum("s_net_c").over(running),
+            # After a month beyond the money range the running total is unknown, not the sum of the other months.
+            "s_cum_net_c": F.when(~F.max("s_beyond").over(running), _in_range(F.try_sum("s_net_c").over(running))),
             "n_cum_net_c": F.sum("n_net_c").over(running),
         }
     )
@@ -295,7 +296,7 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
             "n_cum_net_gbp": from_units(F.col("n_cum_net_c"), 2),
             "sponsorship_minus_no": from_units(F.col("lead_c"), 2),
         }
-    ).drop("_recurring", "_flat_benefit", "_compound", "_s_diff_u")
+    ).drop("_recurring", "_flat_benefit", "_compound")
 
 
 # Doubles below 2^40 micro-pounds (about a million pounds) carry at least
@@ -310,17 +311,32 @@ def _units(value: Column, scale: int) -> Column:
     return (value * F.lit(10**scale)).cast("long")
 
 
+def _in_range(units: Column) -> Column:
+    """The amount if it fits 18 digits, else null: one comparison beyond the money range must not stop the others."""
+    return F.when((units > F.lit(-(10**18))) & (units < F.lit(10**18)), units)
+
+
 def from_units(units: Column, scale: int) -> Column:
     """A whole number of 10^-scale units as decimal(18, scale)."""
-    return (units.cast(T.DecimalType(18, 0)) / F.lit(10**scale)).cast(T.DecimalType(18, scale))
+    return (_in_range(units).cast(T.DecimalType(18, 0)) / F.lit(10**scale)).cast(T.DecimalType(18, scale))
 
 
-def _divide_half_away(name: str, divisor: int) -> Column:
-    """``name / divisor`` for a long column, rounded half away from zero, in long arithmetic."""
-    half = divisor // 2
-    return F.expr(
-        f"CASE WHEN `{name}` < 0 THEN -((-`{name}` + {half}) div {divisor}) ELSE (`{name}` + {half}) div {divisor} END"
-    )
+def net_total(arm: str, months: Column | None = None) -> Column:
+    """Sum of an arm's net (``s_`` or ``n_``) over the chosen months; null if a month lies beyond the money range."""
+    chosen = F.lit(True) if months is None else months
+    total = F.try_sum(F.when(chosen, F.col(f"{arm}net_c")))
+    return F.when(~F.max(F.col("s_beyond") & chosen), total) if arm == "s_" else total
+
+
+def _net_pence(benefit: str, cost: str) -> Column:
+    """Pence benefit minus micro-pound cost, rounded half away from zero.
+
+    The cost is split into whole pence and a rest, so no product can leave the range of a long.
+    """
+    whole = F.expr(f"`{benefit}` - floor(`{cost}` / 10000D)")
+    rest = F.pmod(F.col(cost), F.lit(10_000))
+    down = (rest > F.lit(5_000)) | ((rest == F.lit(5_000)) & (whole <= F.lit(0)))
+    return whole - F.when(down, F.lit(1)).otherwise(F.lit(0))
 
 
 def _pence_of_double(name: str) -> Column:
@@ -339,7 +355,7 @@ def _pence_of_double(name: str) -> Column:
     micros = whole + F.when(fraction > F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
     pence_magnitude = F.floor((micros + F.lit(5_000)) / F.lit(10_000))
     fast = (F.signum(value) * pence_magnitude).cast("long")
-    exact = (pence_from_double(value) * F.lit(100)).cast("long")
+    exact = _in_range((pence_from_double(value) * F.lit(100)).try_cast("long"))
     clear = (scaled < F.lit(_FAST_LIMIT)) & (F.abs(fraction - F.lit(0.5)) > F.lit(_TIE_MARGIN))
     return F.when(value.isNull(), F.lit(None).cast("long")).when(clear, fast).otherwise(exact)
 
@@ -462,8 +478,8 @@ def annual_wide(wide: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """
     yearly = wide.groupBy(*keys, "year_num").agg(
         F.min("period_start_date").alias("first_period"),
-        F.sum("s_net_c").alias("s_net_year"),
-        F.sum("n_net_c").alias("n_net_year"),
+        net_total("s_").alias("s_net_year"),
+        net_total("n_").alias("n_net_year"),
     )
     return yearly.select(
         *keys,

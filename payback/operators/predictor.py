@@ -87,17 +87,15 @@ def break_even_predictor(scenarios: DataFrame, fees: DataFrame, periods: DataFra
             ),
         ]
     ).fit(training)
-    regressor = Pipeline(
-        stages=[
-            assembler,
-            RandomForestRegressor(
-                labelCol="month", featuresCol="features", numTrees=40, maxDepth=10, seed=seed,
-                predictionCol="predicted_month",
-            ),
-        ]
-    ).fit(training.where(F.col("break_even_month").isNotNull()).withColumn("month", F.col("break_even_month").cast("double")))
-
-    scored = regressor.transform(classifier.transform(data).drop("features"))
+    scored = classifier.transform(data).drop("features")
+    with_month = training.where(F.col("break_even_month").isNotNull()).withColumn("month", F.col("break_even_month").cast("double"))
+    if with_month.isEmpty():  # nothing breaks even, so there is no month to learn
+        scored = scored.withColumn("predicted_month", F.lit(None).cast("double"))
+    else:
+        forest = RandomForestRegressor(
+            labelCol="month", featuresCol="features", numTrees=40, maxDepth=10, seed=seed, predictionCol="predicted_month"
+        )
+        scored = Pipeline(stages=[assembler, forest]).fit(with_month).transform(scored)
     return scored.select(
         "comparison_id",
         "is_holdout",
@@ -113,7 +111,7 @@ def break_even_predictor(scenarios: DataFrame, fees: DataFrame, periods: DataFra
 
 def _second(vector: Column) -> Column:
     """Probability of the positive class from an MLlib probability vector."""
-    return vector_to_array(vector)[1]
+    return F.coalesce(F.get(vector_to_array(vector), F.lit(1)), F.lit(0.0))
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def headline_kpis(wide: DataFrame) -> DataFrame:
     year = F.col("year_num")
 
     def year_net(arm: str, n: int) -> Column:
-        return _money(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_c"))))
+        return _money(model.net_total(arm, year == F.lit(n)))
 
     return wide.groupBy("comparison_id").agg(
         F.min(ahead_month).alias("break_even_month"),
@@ -84,7 +84,7 @@ def dashboard_extract(wide: DataFrame) -> DataFrame:
     year = F.col("year_num")
 
     def year_net(arm: str, n: int) -> Column:
-        return _money(F.sum(F.when(year == F.lit(n), F.col(f"{arm}net_c"))))
+        return _money(model.net_total(arm, year == F.lit(n)))
 
     rows = wide.groupBy(*SEGMENT).agg(
         F.min(ahead_month).alias("break_even_month"),

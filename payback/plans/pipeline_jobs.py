@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from payback import schemas
 from payback.operators import model, reports, revisions, validate
+from payback.plans import validation_jobs
 from payback.session import checkpoint_root
 from payback.sources import catalog, csv_intake
 from payback.sources.tables import read_model_inputs, read_table
@@ -80,6 +81,7 @@ INPUT_DATABASE = "payback_inputs"
 PIPELINE_DATABASE = "payback_pipeline"
 MERGE_DATABASE = "payback_merge"
 REPORT_DATABASE = "payback_reports"
+INTAKE_DATABASE = "payback_intake"
 
 
 def database(spark: SparkSession, name: str) -> str:
@@ -181,7 +183,7 @@ def scenario_table_reload(spark: SparkSession, folder: str) -> DataFrame:
     db = database(spark, INPUT_DATABASE)
     for _ in range(2):
         tables = catalog.reload_model_inputs(spark, db, inputs)
-    catalog.table_row_counts(spark, tables).collect()
+    catalog.table_row_counts(spark, tables).write.mode("overwrite").saveAsTable(f"`{db}`.`load_counts`")
     return spark.table(tables["scenarios"])
 
 
@@ -269,3 +271,28 @@ def merged_scenarios_table(spark: SparkSession, folder: str) -> DataFrame:
     quarantined = revisions.revision_quarantine(changes)
     quarantined.write.mode("overwrite").saveAsTable(f"`{db}`.`revision_quarantine`")
     return spark.table(target)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written in place of the table ``name`` of an earlier run, and read back."""
+    qualified = f"`{database(spark, INTAKE_DATABASE)}`.`{name}`"
+    rows.write.mode("overwrite").saveAsTable(qualified)
+    return spark.table(qualified)
+
+
+def scenario_csv_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted intake lines as a typed table."""
+    return _stored(spark, csv_intake.scenario_csv_load(read_table(spark, folder, "scenario_csv")), "scenario_rows")
+
+
+def scenario_csv_merged_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The scenarios table after the accepted intake rows, replaced as a whole."""
+    accepted = csv_intake.scenario_csv_load(read_table(spark, folder, "scenario_csv"))
+    return _stored(spark, revisions.merge_intake(read_table(spark, folder, "scenarios"), accepted), "scenarios")
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation report of all inputs, stored as a table."""
+    report = validation_jobs.validate_inputs(spark, folder)
+    _stored(spark, report, "validation_report")
+    return report

@@ -19,6 +19,8 @@ from payback import schemas
 
 MODEL_INPUTS = {"scenarios": schemas.SCENARIOS, "fees": schemas.FEES, "periods": schemas.PERIODS}
 
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -90,8 +92,7 @@ def export_csv(df: DataFrame, database: str, name: str, sort_keys: list[str]) ->
     (
         df.orderBy(*sort_keys)
         .write.format("csv")
-        .option("header", "true")
-        .option("dateFormat", "yyyy-MM-dd")
+        .options(header="true", dateFormat="yyyy-MM-dd", **KEEP_BLANKS)
         .mode("overwrite")
         .saveAsTable(qualified)
     )
@@ -106,4 +107,6 @@ def export_location(spark: SparkSession, qualified: str) -> str:
 
 def read_export(spark: SparkSession, qualified: str, schema: T.StructType) -> DataFrame:
     """The export's files read back as typed rows."""
-    return spark.read.schema(schema).option("header", "true").csv(export_location(spark, qualified))
+    # Missing values are empty and empty texts are "", so no text may stand for null.
+    options = {"header": "true", "nullValue": "\0", **KEEP_BLANKS}
+    return spark.read.schema(schema).options(**options).csv(export_location(spark, qualified))

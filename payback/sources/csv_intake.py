@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 from payback import schemas
 
-# One field: a double-quoted run (with "" for a quote inside) or anything up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: text and double-quoted runs up to the next comma outside quotes. A quote that is
+# never closed runs to the end. The possessive loops keep long fields off the stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
+_QUOTED = r'^"(?:[^"]++|"")*+"$'
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -52,7 +54,7 @@ N_FIELDS = len(FIELD_RULES)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = field.rlike(_QUOTED)
     body = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
     return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
 
@@ -82,7 +84,7 @@ def data_lines(intake: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     lines = intake.select("file_name", "line_no", "line", text.alias("text"))
     lines = lines.where((F.col("line_no") != F.lit(1)) & (F.col("text") != F.lit("")))
-    raw_fields = F.regexp_extract_all(F.col("text"), F.lit(_FIELD), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD), 1)
     return lines.withColumn("fields", F.transform(raw_fields, _unquote))
 
 

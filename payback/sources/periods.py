@@ -25,7 +25,7 @@ def period_spine(spark: SparkSession, start: datetime.date, n_months: int) -> Da
 def spine_like(periods: DataFrame) -> DataFrame:
     """A fresh spine with the same first date (of index 1) and length as ``periods``."""
     bounds = periods.agg(
-        F.min_by("period_start_date", "month_index").alias("start"),
+        F.add_months(F.min_by("period_start_date", "month_index"), F.lit(1) - F.min("month_index")).alias("start"),
         F.max("month_index").alias("n"),
     ).first()
     return period_spine(periods.sparkSession, bounds["start"], int(bounds["n"] or 0))

@@ -123,3 +123,26 @@ def test_given_intake_splits_into_accepted_and_rejected(spark, data_root):
         both = accepted.unionByName(rejected)
         assert accepted.join(rejected, ["file_name", "line_no"]).count() == 0
         assert both.distinct().exceptAll(data_lines).count() == 0 and data_lines.exceptAll(both.distinct()).count() == 0
+
+
+def test_fields_with_commas_and_quotes_in_odd_places(spark):
+    tail = ",small_or_medium,24,15000,0.1,2000,5000,3000"
+    lines = {
+        2: ",sponsorship" + tail,  # nine fields, the first one empty
+        3: ",1,sponsorship" + tail,  # ten fields
+        4: '1,sponsorship,small_or_medium,24,"15000"99,0.1,2000,5000,3000',
+        5: '1,"a,b",small_or_medium,24,"15000",0.1,2000,5000,3000',
+        6: '1,"' + "x" * 100_000 + '"' + tail,
+        7: '1,"say ""hi"""' + tail,
+    }
+    intake = spark.createDataFrame([("f", n, line) for n, line in lines.items()], "file_name string, line_no int, line string")
+    found = {r.line_no: (r.reason, r.column_name) for r in csv_intake.classify(intake).collect()}
+    assert found == {
+        2: ("empty_field", "comparison_id"),
+        3: ("field_count", None),
+        4: ("bad_value", "base_value_add_year1_gbp"),
+        5: (None, None),
+        6: ("too_long", "scenario_id"),
+        7: (None, None),
+    }
+    assert {r.scenario_id for r in csv_intake.scenario_csv_load(intake).collect()} == {"a,b", 'say "hi"'}

@@ -69,3 +69,22 @@ def test_milestones_are_sorted_and_after_the_running_total(spark, folder):
     assert keys == sorted(keys) and {r.month_index for r in rows} <= {1, 12, 24, 36, 48, 60}
     full = {(r.comparison_id, r.scenario_id, r.month_index): r.cum_net_gbp for r in model.cumulative_net(wide).where(F.col("month_index") == 12).collect()}
     assert all(full[k] == r.cum_net_gbp for k, r in zip(keys, rows) if k[2] == 12)
+
+
+def test_export_keeps_blanks_and_tells_empty_from_missing(spark):
+    rows = spark.createDataFrame([(1, " lead"), (2, "trail "), (3, ""), (4, None), (5, 'a "b", c')], "id int, name string")
+    qualified = catalog.export_csv(rows, pipeline_jobs.database(spark, "payback_reports"), "odd_texts", ["id"])
+    assert same(catalog.read_export(spark, qualified, rows.schema), rows)
+
+
+def test_intake_jobs_store_what_they_return(spark, folder):
+    for _ in range(2):  # a rerun replaces the tables
+        loaded = pipeline_jobs.scenario_csv_table(spark, folder)
+        merged = pipeline_jobs.scenario_csv_merged_table(spark, folder)
+        report = pipeline_jobs.validation_report(spark, folder)
+        upserted = pipeline_jobs.merged_scenarios_table(spark, folder)
+    intake, scenarios = read_table(spark, folder, "scenario_csv"), read_table(spark, folder, "scenarios")
+    assert same(loaded, csv_intake.scenario_csv_load(intake))
+    assert same(merged, revisions.merge_intake(scenarios, csv_intake.scenario_csv_load(intake)))
+    assert same(spark.table("payback_intake.validation_report"), report)
+    assert same(upserted, revisions.scenario_revision_upsert(scenarios, read_table(spark, folder, "scenario_revisions")))
