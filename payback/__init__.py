@@ -10,7 +10,7 @@ and finds the month in which sponsorship pulls ahead.
 Sub-packages:
 
 * ``payback.sources``   reading, parsing, exporting and cataloguing tables
-* ``payback.functions`` column helpers: money rounding, bounded broadcasts, scans
+* ``payback.functions`` column helpers: money rounding and scans
 * ``payback.operators`` the model, its reports, validation and revision merging
 * ``payback.plans``     whole jobs over a folder of input tables
 * ``payback.streaming`` Structured Streaming jobs over the revision stream

@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from payback import schemas
 from payback.functions.money import as_decimal, pence, pence_from_double, per_month
-from payback.functions.sizing import broadcast_if_small
 
 S, N = schemas.SPONSORED, schemas.BASELINE
 KEY = ("comparison_id",)
@@ -149,11 +148,11 @@ def attach_fees(arms: DataFrame, schedule: DataFrame, keys: Sequence[str] = ())
     """Left-join the fee schedule on the sponsored arm's employer size.
 
     A comparison whose size has no fee row keeps null amounts. The schedule
-    has one row per size (per ``keys`` variant) and is broadcast after a size
-    check.
+    has one row per size (per ``keys`` variant); Spark broadcasts it below its
+    own size threshold.
     """
     schedule = schedule.withColumnRenamed("employer_size", "s_employer_size")
-    return arms.join(broadcast_if_small(schedule), [*keys, "s_employer_size"], "left")
+    return arms.join(schedule, [*keys, "s_employer_size"], "left")
 
 
 def fee_lookup(scenarios: DataFrame, fees: DataFrame) -> DataFrame:
@@ -235,7 +234,7 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
         }
     )
     m = F.col("month_index")
-    grid = per_comparison.crossJoin(broadcast_if_small(periods.select("month_index", "period_start_date")))
+    grid = per_comparison.crossJoin(periods.select("month_index", "period_start_date"))
 
     # Sponsored arm: compounding benefit in double precision, fees as costs.
     compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")

@@ -204,3 +204,19 @@ SELECT comparison_id, 'no_sponsorship', COUNT(*),
        CAST(SUM(n_net) AS DECIMAL(20, 2))
 FROM wide GROUP BY comparison_id
 """
+
+RETENTION_IMPACT_SQL = """
+WITH baseline AS (SELECT DISTINCT * FROM scenarios WHERE scenario_id = 'no_sponsorship'),
+cycles AS (
+    SELECT comparison_id, CASE WHEN count(*) = 1 THEN nullif(abs(max(rehire_cycle_months)), 0) END AS cycle
+    FROM baseline GROUP BY comparison_id
+),
+counted AS (
+    SELECT comparison_id, any_value(cycle) AS cycle, count(*) AS months,
+           count(*) FILTER (WHERE (month_index - 1) % cycle = 0) AS hires
+    FROM cycles CROSS JOIN periods WHERE cycle IS NOT NULL GROUP BY comparison_id
+)
+SELECT comparison_id, CAST(hires AS INT) AS baseline_hires, CAST(hires - 1 AS INT) AS hires_avoided,
+       CAST(round(months / cycle, 2) AS DECIMAL(12, 2)) AS retention_ratio
+FROM (SELECT DISTINCT comparison_id FROM scenarios) LEFT JOIN counted USING (comparison_id)
+"""

@@ -351,3 +351,23 @@ def comparison_payback_summary(wide: DataFrame) -> DataFrame:
     return totals.select("comparison_id", "n_months", F.inline(F.array(arm(S, "s_"), arm(N, "n_")))).select(
         "comparison_id", "scenario_id", "n_months", "total_benefit_gbp", "total_cost_gbp", "total_net_gbp"
     )
+
+
+def retention_impact(scenarios: DataFrame, periods: DataFrame) -> DataFrame:
+    """Hires that a sponsored worker who stays for the whole calendar saves each comparison.
+
+    The baseline hires in the first month and after every cycle. Hires are counted once for each
+    distinct cycle, of which there are few, and joined to the comparisons.
+    """
+    cycle = F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0))
+    cycles = model.resolve_arms(scenarios).select("comparison_id", cycle.alias("cycle"))
+    hires = F.count(F.when((F.col("month_index") - F.lit(1)) % F.col("cycle") == F.lit(0), F.lit(1)))
+    known = cycles.select("cycle").where(F.col("cycle").isNotNull()).distinct()
+    counted = known.crossJoin(periods.select("month_index")).groupBy("cycle").agg(hires.cast("int").alias("hires"), F.count("*").alias("months"))
+    ratio = F.round(F.col("months").cast("decimal(12,0)") / F.col("cycle").cast("decimal(12,0)"), 2)
+    return cycles.join(counted, "cycle", "left").select(
+        "comparison_id",
+        F.col("hires").alias("baseline_hires"),
+        F.when(F.col("hires").isNotNull(), F.greatest(F.col("hires") - F.lit(1), F.lit(0))).alias("hires_avoided"),
+        ratio.cast("decimal(12,2)").alias("retention_ratio"),
+    )

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payback.operators import model, predictor, reports
+from payback.operators import fees, model, predictor, reports
 from payback.session import ensure_checkpoint_dir
-from payback.sources.tables import read_model_inputs
+from payback.sources.tables import read_model_inputs, read_table
 
 
 def wide_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +140,11 @@ def break_even_predictor(spark: SparkSession, folder: str) -> DataFrame:
 
 def comparison_payback_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.comparison_payback_summary(wide_grid(spark, folder))
+
+
+def retention_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.retention_impact(read_table(spark, folder, "scenarios"), read_table(spark, folder, "periods"))
+
+
+def fee_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.fee_change_history(read_table(spark, folder, "fee_history"))

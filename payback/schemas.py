@@ -99,6 +99,8 @@ CHECKPOINTS = T.StructType(
     ]
 )
 
+FEE_HISTORY = T.StructType([*FEES.fields, T.StructField("effective_from", T.DateType())])
+
 INPUT_SCHEMAS = {
     "scenarios": SCENARIOS,
     "fees": FEES,
@@ -106,6 +108,7 @@ INPUT_SCHEMAS = {
     "scenario_csv": SCENARIO_CSV,
     "scenario_revisions": SCENARIO_REVISIONS,
     "checkpoints": CHECKPOINTS,
+    "fee_history": FEE_HISTORY,
 }
 
 # Result column types.

@@ -22,6 +22,7 @@ CASES = {
     "break_even": (lambda s, f, p: model.break_even(model.build_wide(s, f, p)), model_sql.BREAK_EVEN_SQL),
     "annual_summary": (lambda s, f, p: model.annual_summary(model.build_wide(s, f, p)), model_sql.ANNUAL_SUMMARY_SQL),
     "headline_kpis": (lambda s, f, p: reports.headline_kpis(model.build_wide(s, f, p)), model_sql.HEADLINE_KPIS_SQL),
+    "retention_impact": (lambda s, f, p: reports.retention_impact(s, p), model_sql.RETENTION_IMPACT_SQL),
     "months_in_lead": (lambda s, f, p: reports.months_in_lead(model.build_wide(s, f, p)), model_sql.MONTHS_IN_LEAD_SQL),
     "break_even_histogram": (
         lambda s, f, p: reports.break_even_histogram(model.build_wide(s, f, p)),
