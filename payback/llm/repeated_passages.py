@@ -160,9 +160,11 @@ def _settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split stretches into those repeated throughout and those to be ranked by a longer part.
 
     Of equal stretches, one goes on to stand for all (not ``alone``) where others with the same part are open.
+
+    Counts are stored before they are joined: Spark can then split a part that very many stretches share.
     """
     parts = found.groupBy("part").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    parts = parts.where("n > 1").select("part", F.expr("low < high").alias("mixed"))
+    parts = tables.store(parts.where("n > 1").select("part", F.expr("low < high").alias("mixed")), "repeat-parts")
     shared = found.join(parts, "part").select(
         "doc_id", "first", "more", "alone", *(F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("part", "whole"))
     )
@@ -170,8 +172,10 @@ def _settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     mixed = shared.where("part IS NOT NULL").withColumn("place", F.xxhash64("doc_id", "first"))
     kinds = mixed.groupBy("part", "whole").agg(F.count("*").alias("n"), F.min("place").alias("one"), F.max("alone").alias("asks"))
     still = kinds.where("n = 1 AND asks").select("part").distinct().withColumn("open", F.lit(True))
-    ranked = mixed.join(kinds.drop("asks").join(still, "part", "left"), ["part", "whole"])
-    ranked = tables.store(ranked.where("n > 1 OR open").select("doc_id", "first", "more", "alone", "n", F.expr("open AND place = one").alias("open")), "repeat-ranked")
+    kinds = tables.store(kinds.drop("asks").join(still, "part", "left").where("n > 1 OR open"), "repeat-kinds")
+    ranked = mixed.join(kinds, ["part", "whole"])
+    ranked = ranked.select("doc_id", "first", "more", "alone", "n", F.expr("open AND place = one").alias("open"))
+    ranked = tables.store(ranked, "repeat-ranked")
     repeated = shared.where("part IS NULL AND alone").unionByName(ranked.where("n > 1 AND alone"), allowMissingColumns=True)
     opened = ranked.where("open").select("doc_id", "first", "more", F.expr("alone AND n = 1").alias("alone"))
     return repeated.select("doc_id", "first", "more"), opened
