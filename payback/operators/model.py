@@ -263,7 +263,7 @@ def monthly_wide(inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KE
         F.col("_flat_c").alias("n_benefit_c"),
         n_cost_c.cast("long").alias("n_cost_c"),
     )
-    series = series.withColumn("s_benefit_c", _pence_of_double("_compound"))
+    series = series.withColumn("s_benefit_c", pence_of_double("_compound"))
     series = series.withColumn("s_beyond", F.col("_compound").isNotNull() & F.col("s_benefit_c").isNull())
     series = series.withColumns(
         {
@@ -338,7 +338,7 @@ def _net_pence(benefit: str, cost: str) -> Column:
     return whole - F.when(down, F.lit(1)).otherwise(F.lit(0))
 
 
-def _pence_of_double(name: str) -> Column:
+def pence_of_double(name: str) -> Column:
     """Pence of a double amount: rounded to 6 places, then to 2, both half away from zero.
 
     Matches :func:`pence_from_double` exactly. The common case is decided in

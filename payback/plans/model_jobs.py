@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payback.operators import fees, model, predictor, reports
+from payback.operators import fees, model, predictor, reports, valuation
 from payback.session import ensure_checkpoint_dir
 from payback.sources.tables import read_model_inputs, read_table
 
@@ -148,3 +148,16 @@ def retention_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def fee_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return fees.fee_change_history(read_table(spark, folder, "fee_history"))
+
+
+def discounted_payback(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.discounted_payback(wide_grid(spark, folder))
+
+
+def break_even_by_fee_version(spark: SparkSession, folder: str) -> DataFrame:
+    scenarios, history, periods = (read_table(spark, folder, name) for name in ("scenarios", "fee_history", "periods"))
+    return valuation.break_even_by_fee_version(scenarios, history, periods)
+
+
+def model_spot_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.spot_checks(wide_grid(spark, folder))
