@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payback import schemas
+from payback.functions.money import per_month
 from payback.operators import model, reports
 
 DISCOUNT_RATES = (Decimal("0.000"), Decimal("0.035"), Decimal("0.100"))
@@ -56,6 +57,38 @@ def discounted_payback(wide: DataFrame, rates: Sequence[Decimal] = DISCOUNT_RATE
     return values.groupBy(*model.KEY).agg(*aggregates).select(*model.KEY, F.inline(F.array(*rows)))
 
 
+def advantage_drivers(inputs: DataFrame, periods: DataFrame) -> DataFrame:
+    """Split each comparison's final lead into its causes, as for a waterfall chart.
+
+    ``inputs`` comes from :func:`payback.operators.model.comparison_inputs`. Starting value, growth, loyalty, fees and
+    avoided hiring costs are rounded to pence at the end; ``rounding_gbp`` is what then remains of the lead. The causes
+    are null where an arm lacks a month's net.
+    """
+    yearly = ["s_base_value_add_year1_gbp", "s_loyalty_saving_yearly_gbp", "n_base_value_add_year1_gbp"]
+    keys = [*model.KEY, *yearly]  # constant within a comparison, so they ride along with its key
+    exact = "decimal(38,0)"  # whole micro-pounds
+    sums = model.monthly_wide(inputs, periods, keys=keys).groupBy(*keys).agg(
+        F.count("*").cast(exact).alias("n"),
+        F.bool_and(F.col("s_net_c").isNotNull() & F.col("n_net_c").isNotNull()).alias("complete"),
+        (F.sum(F.col("s_benefit_c").cast("decimal(20,0)")) * 10_000).cast(exact).alias("benefit"),
+        F.sum(F.col("s_cost_u").cast("decimal(20,0)")).cast(exact).alias("fees"),
+        (F.sum(F.col("n_cost_c").cast("decimal(20,0)")) * 10_000).cast(exact).alias("hires"),
+        model.from_units(F.max_by("lead_c", "month_index"), 2).alias("final_advantage"),
+    )
+    base, loyalty, flat = ((per_month(F.col(c)) * 1_000_000).cast("decimal(20,0)") for c in yearly)
+    n = F.col("n").cast("decimal(10,0)")
+    causes = {
+        "starting_value_gbp": n * (base - flat),
+        "growth_gbp": F.col("benefit") - n * (base + loyalty),
+        "loyalty_gbp": n * loyalty,
+        "fees_gbp": -F.col("fees"),
+        "hire_costs_avoided_gbp": F.col("hires"),
+    }
+    pounds = {k: F.when(F.col("complete"), F.round(v * F.lit(Decimal("0.000001")), 2).try_cast("decimal(18,2)")) for k, v in causes.items()}
+    rest = reduce(lambda left, cause: left - F.col(cause), causes, F.col("final_advantage")).try_cast("decimal(18,2)")
+    return sums.withColumns(pounds).select(*model.KEY, *causes, rest.alias("rounding_gbp"), "final_advantage")
+
+
 def fee_versions(history: DataFrame) -> DataFrame:
     """The fees in force on each date on which any fee changed.
 

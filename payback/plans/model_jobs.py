@@ -161,3 +161,8 @@ def break_even_by_fee_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_spot_checks(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.spot_checks(wide_grid(spark, folder))
+
+
+def advantage_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    scenarios, fees, periods = read_model_inputs(spark, folder)
+    return valuation.advantage_drivers(model.comparison_inputs(scenarios, fees), periods)

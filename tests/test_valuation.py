@@ -10,7 +10,7 @@ import pytest
 
 from payback import schemas
 from payback.operators import model, reports, valuation
-from payback.plans.model_jobs import wide_grid
+from payback.plans.model_jobs import advantage_drivers, wide_grid
 from tests.helpers import BASELINE_ROW, FEE_ROWS, SPONSORED_ROW, frames, with_values
 
 
@@ -71,3 +71,26 @@ def test_listings_take_any_series_months_and_arms(spark):
     assert {(r[2], r[3]): r[5] for r in found if r[0] == "ends"} == {k: v for k, v in totals.items() if k[1] in (1, 60)}
     assert [r[3] for r in found if r[0] == "hires" and r[5]] == [1, 25]
     assert len(found) == 4 + 25
+
+
+def test_causes_add_up_to_the_lead(spark, data_root, wide):
+    folder = os.path.join(data_root, "sf0.001")
+    monthly = model.params_monthly(spark.read.parquet(os.path.join(folder, "scenarios.parquet")))
+    monthly = monthly.select("comparison_id", "scenario_id", "base_monthly_value", "loyalty_saving_monthly").distinct()
+    params = {tuple(r[:2]): tuple(r) for r in monthly.collect()}
+    months = collections.defaultdict(list)
+    for r in wide.select("comparison_id", "s_benefit_gbp", "s_cost_gbp", "n_cost_gbp", "s_net_gbp", "n_net_gbp").collect():
+        months[r[0]].append(r[1:])
+    finals = {r.comparison_id: r.final_advantage for r in reports.per_comparison_outcome(wide).collect()}
+    for r in advantage_drivers(spark, folder).collect():
+        key, rows = r.comparison_id, months.pop(r.comparison_id)
+        assert r.final_advantage == finals[key]
+        if any(None in row[3:] for row in rows):
+            assert set(r[1:7]) == {None}
+            continue
+        (_, _, base, loyalty), (_, _, flat, _) = params[key, "sponsorship"], params[key, "no_sponsorship"]
+        n, (benefit, fees, hires) = len(rows), (sum(row[k] for row in rows) for k in range(3))
+        causes = [n * (base - flat), benefit - n * (base + loyalty), n * loyalty, -fees, hires]
+        assert list(r[1:6]) == [c.quantize(D("0.01"), ROUND_HALF_UP) for c in causes]
+        assert sum(r[1:7]) == r.final_advantage
+    assert not months
