@@ -171,6 +171,18 @@ def test_shards_are_even_and_keep_links_together(docs, rows, nothing):
     assert sharding.assign_shards(nothing).count() == 0
 
 
+def test_a_very_common_text_takes_few_shards_and_cuts_no_other_group(spark):
+    texts = ["common"] * 8000 + [f"pair {i // 2}" for i in range(12_000)] + [f"single {i}" for i in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    shards, sizes = collections.defaultdict(set), collections.Counter()
+    for r in sharding.assign_shards(docs).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {1000} and len(sizes) == 24
+    assert len(shards.pop("common")) == 8
+    assert all(len(s) == 1 for s in shards.values())
+
+
 @pytest.mark.parametrize(
     "operator",
     [quality.judge_quality, near_duplicates.group_near_duplicates, repeated_passages.remove_repeats, lm_scoring.score_documents],
