@@ -46,14 +46,56 @@ def canonical_address(url: Column) -> Column:
     return F.concat(F.lit("//"), host, F.regexp_replace(url_path(url), r"(?:/|\.html)$", ""), query)
 
 
+def resolve_link(link: Column, base: Column) -> Column:
+    """The full address of a link on a page with the address ``base``; null if it leads to no address, like ``mailto:``."""
+    origin = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    own_path = url_path(base)
+    path = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_replace(own_path, r"[^/]*$", ""), path))
+    full = F.when(full.startswith("/"), full).otherwise(F.concat(F.lit("/"), full))
+    # Steps of one or two dots are walked; the first part is the empty one before the leading slash.
+    steps = F.split(F.regexp_replace(full, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("#"), F.regexp_replace(base, r"(?s)#.*$", ""))
+        .when(link.startswith("?"), F.concat(origin, own_path, link))
+        .otherwise(F.concat(origin, F.array_join(walked, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Alias edges (``source``, ``target``) of pages: canonical links, refresh redirects and address forms."""
+    """Alias edges (``source``, ``target``) of pages: canonical links, refresh redirects and address forms.
+
+    Links count from the page's address, or from its ``<base>`` if it has one. Their targets have address forms too.
+    """
     tag = r"(?is)<{0}\b(?=[^>]*\b{1}\s*=\s*[\"']?{2}\b)[^>]*\b{3}\s*=\s*[\"']?{4}([^\"'\s>]+)"
     canonical = F.regexp_extract("html", tag.format("link", "rel", "canonical", "href", ""), 1)
     refresh = F.regexp_extract("html", tag.format("meta", "http-equiv", "refresh", "content", r"[^\"'>]*?url="), 1)
+    base = F.regexp_extract("html", r"(?is)<base\s(?:[^>]*\s)?href\s*=\s*[\"']?([^\"'\s>]+)", 1)
     known = pages.where(F.col("url").contains("://"))
-    target = F.explode(F.array(canonical_address(F.col("url")), canonical, refresh))
-    return known.select(F.col("url").alias("source"), target.alias("target")).where("target != '' AND target != source")
+    links = known.select("url", base.alias("base"), F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
+    start = F.when(F.col("base") != "", resolve_link(F.col("base"), F.col("url")))
+    links = links.select("url", "link", F.coalesce(start, "url").alias("base"))
+    links = links.select(F.col("url").alias("source"), resolve_link(F.col("link"), F.col("base")).alias("target"))
+    forms = known.select(F.col("url").alias("source"), canonical_address(F.col("url")).alias("target"))
+    return forms.unionByName(_with_forms(links)).where("target != source")
+
+
+def _with_forms(links: DataFrame) -> DataFrame:
+    """``links`` and the edge from each target to its address form."""
+    form = F.when(F.col("target").contains("://"), canonical_address(F.col("target")))
+    edges = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), form.alias("target")))
+    return links.select(F.inline(edges))
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,7 +123,7 @@ def filter_urls(pages: DataFrame, rules=RULES, redirects: DataFrame | None = Non
     )
     edges = page_links(pages)
     if redirects is not None:
-        edges = edges.unionByName(redirects.select("source", "target").where("source != target"))
+        edges = edges.unionByName(_with_forms(redirects.select("source", "target")).where("source != target"))
     resources = tables.connected_components(edges, "source", "target").select(F.col("node").alias("url"), "component")
 
     urls = pages.select("url").where(F.col("url").isNotNull()).distinct()

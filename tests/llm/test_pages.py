@@ -54,6 +54,38 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_relative_links_stay_on_their_host(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://shop.net/x/a", link.format("/index.html")),
+        (2, "http://plain.example/b", link.format("/index.html")),
+        (3, "http://other.example/b", link.format("//www.shop.net/x/a/")),
+        (4, "http://far.example/b", '<base href="http://shop.net/x/y/">' + link.format("../a?ref=1")),
+        (5, "http://mail.example/b", link.format("mailto:a")),
+        (6, "http://shop.net/c", link.format("mailto:a")),
+    ]
+    found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 3, 4, 6}
+
+
+def test_links_resolve_against_the_page(spark):
+    expected = {
+        "http://x.example/": "http://x.example/",
+        "//y.example/p": "https://y.example/p",
+        "/p?q": "https://a.example/p?q",
+        "p": "https://a.example/b/p",
+        "./p/.": "https://a.example/b/p/",
+        "../../../p#t": "https://a.example/p#t",
+        "..": "https://a.example/",
+        "?r=../s": "https://a.example/b/c?r=../s",
+        "#t": "https://a.example/b/c?q=/d",
+        "javascript:x": None,
+    }
+    links = spark.createDataFrame([(k, "https://a.example/b/c?q=/d#e") for k in expected], "link string, base string")
+    found = links.select("link", url_filter.resolve_link(links["link"], links["base"])).collect()
+    assert dict(map(tuple, found)) == expected
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(5, k) for k in range(6, 40)] + [(50, 50), (39, 3)]
     found = tables.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
