@@ -27,7 +27,7 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 #: Elements whose content is no text of the page.
-HIDDEN = "script|style|template|noscript|textarea|title|svg|iframe|object|math"
+HIDDEN = "script|style|template|noscript|textarea|title|svg|iframe|object"
 #: Elements that a new one of the same set closes, up to the named container.
 SIBLINGS = {
     **dict.fromkeys(("li",), (("li",), ("ul", "ol", "menu"))),
@@ -44,7 +44,10 @@ FURNITURE_WORDS = re.compile(
 ARTICLE_WORDS = re.compile(r"^(?:article|content|post|entry|story|main|body|text|title)$")
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    # An empty drawing; a slash at the end of a value without quotes belongs to the value.
+    r"|<svg(?=[\s/>])(?:\"[^\"]*+\"|'[^']*+'|=\s*[^\s\"'>][^\s>]*+|[^>\"'/]|/(?!>))*+/>"
+    r"|<(?P<hidden>" + HIDDEN + r")(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"<]*+\"|'[^'<]*+'|[^>\"'])*+>|[^>]*+>)|<[!?/][^>]*+>",
     re.S | re.I,
 )
@@ -99,6 +102,8 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         tag = (token["tag"] or "").lower()
         if not tag or tag in ("html", "body") and token["end"]:
             continue
+        if tag == "annotation":  # a formula's second notation
+            pieces.append(" ")
         if tag == "br":
             pieces.append(" ")
         elif token["end"]:

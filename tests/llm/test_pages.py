@@ -111,3 +111,20 @@ def test_main_text_of_odd_pages(spark):
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     texts = {r.page_id: r.text for r in found}
     assert texts == {1: "A & B\n\nOne two three.\n\nFour five.", 2: "", 3: "", 4: "deep text, all alone here.", 5: ""}
+
+
+def test_only_hidden_elements_lose_their_text():
+    weights, bonds = main_text.fit(labelled_pages())
+    page = "<article><p>The first part of the story is here.{}</p><p>The second part of the story is here.</p><svg><text>x</text></svg></article>"
+    first, second = "The first part of the story is here.", "The second part of the story is here."
+    for inside, text in {
+        "<svg/>": "",
+        "<svg class='a>b' href=c/d />": "",
+        "<svg width=5/>drawn</svg>": "",
+        "<math/>": "",
+        "<title-bar>": "",
+        "<title>hidden</title>": "",
+        "<math><mi>x</mi><mo>=</mo><mn>2</mn></math>": "x=2",
+        "<math><mi>x</mi><annotation>\\x</annotation></math>": "x \\x",
+    }.items():
+        assert main_text.main_text(page.format(inside), weights, bonds) == f"{first}{text}\n\n{second}", inside
