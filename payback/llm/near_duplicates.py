@@ -27,9 +27,9 @@ from payback.llm import tables, textscan
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents in hundredths.
-SIMILARITY = 85
-#: 24 bands of 5 coordinates miss a pair at the least similarity with a probability of 8e-7.
-BANDS, BAND_WIDTH = 24, 5
+SIMILARITY = 80
+#: 36 bands of 5 coordinates miss a pair at the least similarity with a probability of 6e-7.
+BANDS, BAND_WIDTH = 36, 5
 #: Members of a family on each side of a block.
 BLOCK = 1024
 
@@ -219,6 +219,6 @@ def without_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Da
     return once.unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, folder: str, similarity: int = SIMILARITY) -> DataFrame:
     """The group of near-duplicates of every document of ``documents``."""
-    return group_near_duplicates(tables.read(spark, folder, "documents"))
+    return group_near_duplicates(tables.read(spark, folder, "documents"), similarity)

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from payback.llm import decontamination, lm_scoring, mixing, near_duplicates, quality, repeated_passages, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,18 +78,19 @@ def _shingles(text):
     return {tuple(words[k : k + 5]) for k in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()}
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch):
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, similarity):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     sets = {r[0]: _shingles(r[1]) for r in rows}
     root = {i: i for i in sets}
     for _ in sets:  # labels travel along the links
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
-    found = near_duplicates.group_near_duplicates(docs).collect()
+    found = near_duplicates.group_near_duplicates(docs, similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
@@ -99,6 +101,15 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and 9 in ids and 10 not in ids and 0 in ids and 1 in ids
 
 
+def test_corpus_drops_copies_with_four_fifths_in_common(spark):
+    words = _text(3, 300).split()
+    edited = ["new" if i % 50 == 20 else w for i, w in enumerate(words)]
+    a, b = _shingles(" ".join(words)), _shingles(" ".join(edited))
+    assert 0.8 < len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_leaks_are_found_edited_or_not(spark, nothing):
     item = _text(5, 40)
     words = item.split()
