@@ -6,7 +6,8 @@ and predicts the class of the word between; the word within its class follows fr
 corpus counts. A document's score is the sum of the log-probabilities of all its words
 (masked pseudo-likelihood).
 
-Counts and training read all documents. For training, every task improves the
+Words are counted in a table, however many there are. Only the common ones go to every task;
+the probabilities of the others are joined to the words of each document. Training reads all documents too. For training, every task improves the
 same starting weights on its documents, and Spark averages the results by number of
 words, so only sums as large as the network reach the driver.
 """
@@ -14,6 +15,7 @@ words, so only sums as large as the network reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 from payback.llm import tables, textscan
 
-#: Words are counted in this many hash buckets.
-VOCABULARY_BITS = 18
+#: A word is common if it makes up at least this part of all words, so there are no more than this many.
+COMMON = 1 << 17
 CLASSES, OWN_CLASS = 64, 40
 #: Places of the words that the network sees, relative to the word it predicts.
 CONTEXT = (-2, -1, 1, 2)
@@ -32,26 +34,56 @@ HIDDEN, ROUNDS, STEP_WORDS, RATE = 24, 2, 512, 0.1
 _SHAPES = [(len(CONTEXT) * (CLASSES + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 
 
-def _buckets(texts: textscan.Texts) -> tuple[np.ndarray, np.ndarray]:
-    words = textscan.split_words(texts, lower=True)
-    return (words.hashes & np.uint64((1 << VOCABULARY_BITS) - 1)).astype(np.int64), words.offsets
+@dataclass
+class Vocabulary:
+    """The common words, sorted by hash, with their classes and their log-probabilities there."""
+
+    words: np.ndarray
+    classes: np.ndarray
+    within: np.ndarray
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class of each word, its log-probability there (0 if it is not common), and whether it is common."""
+        classes, within, common = _shared_class(hashes), np.zeros(len(hashes)), np.zeros(len(hashes), bool)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            common = self.words[at] == hashes
+            classes, within = np.where(common, self.classes[at], classes), np.where(common, self.within[at], within)
+        return classes, within, common
+
+
+def _shared_class(hashes: np.ndarray) -> np.ndarray:
+    return (OWN_CLASS + (hashes >> np.uint64(40)) % np.uint64(CLASSES - OWN_CLASS)).astype(np.int32)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(1 << VOCABULARY_BITS, np.int64)
     for batch in batches:
         for texts in textscan.text_slices(batch.column("text")):
-            seen += np.bincount(_buckets(texts)[0], minlength=len(seen))
-    some = np.flatnonzero(seen)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["bucket", "n"])
-
-
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every bucket, and the log-probability of the bucket within its class."""
-    classes = OWN_CLASS + np.arange(len(counts)) % (CLASSES - OWN_CLASS)
-    classes[np.argsort(-counts, kind="stable")[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    totals = np.bincount(classes, counts, CLASSES)
-    return classes.astype(np.int32), np.log(np.maximum(counts, 1) / np.maximum(totals, 1)[classes]).astype(np.float32)
+            words, n = np.unique(textscan.split_words(texts, lower=True).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def count_words(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The common words, and the log-probability ``within`` its class of every other ``word``."""
+    counts = docs.select("text").mapInArrow(_count, "word:bigint,n:bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    shared = OWN_CLASS + F.shiftrightunsigned("word", 40) % (CLASSES - OWN_CLASS)
+    counts = tables.store(counts.withColumn("class", shared.cast("int")), "word-counts")
+    totals = np.zeros(CLASSES)
+    for k, n in counts.groupBy("class").agg(F.sum("n")).collect():
+        totals[k] = n
+    is_common = F.col("n") * COMMON >= int(totals.sum())
+    found = np.array(counts.where(is_common).select("word", "n").collect(), np.int64).reshape(-1, 2)  # COMMON rows at most
+    words, n = found[:, 0].astype(np.uint64), found[:, 1]
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    classes = _shared_class(words)
+    own = np.lexsort((words, -n))[:OWN_CLASS]
+    np.subtract.at(totals, classes[own], n[own])
+    classes[own] = np.arange(len(own))
+    totals[: len(own)] = n[own]
+    size = F.get(F.array(*(F.lit(float(x)) for x in totals)), F.col("class"))
+    others = counts.where(~is_common).select("word", F.log(F.col("n") / size).alias("within"))
+    return Vocabulary(words, classes, np.log(n / totals[classes])), others
 
 
 def _contexts(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,14 +129,14 @@ def train_step(weights: list[np.ndarray], rows: np.ndarray, wanted: np.ndarray,
     weights[0] -= seen.T @ back
 
 
-def _train(start: np.ndarray, classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _train(start: np.ndarray, vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, total = _unpack(start), 0
         for batch in batches:
             for texts in textscan.text_slices(batch.column("text")):
-                buckets, offsets = _buckets(texts)
-                wanted = classes[buckets]
-                rows = _contexts(wanted, offsets)
+                words = textscan.split_words(texts, lower=True)
+                wanted, _, _ = vocabulary.look_up(words.hashes)
+                rows = _contexts(wanted, words.offsets)
                 for at in range(0, len(rows), STEP_WORDS):
                     train_step(weights, rows[at : at + STEP_WORDS], wanted[at : at + STEP_WORDS], RATE)
                 total += len(rows)
@@ -115,12 +147,12 @@ def _train(start: np.ndarray, classes: np.ndarray) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def fit_network(docs: DataFrame, classes: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def fit_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """Weights trained on all documents, as one flat array."""
     random = np.random.default_rng(7)
     flat = np.concatenate([random.normal(0, 0.1, int(np.prod(s))) * (len(s) > 1) for s in _SHAPES]).astype(np.float32)
     for _ in range(rounds):
-        trained = docs.select("text").mapInArrow(_train(flat, classes), "place:bigint,value:double,n:bigint")
+        trained = docs.select("text").mapInArrow(_train(flat, vocabulary), "place:bigint,value:double,n:bigint")
         mean = F.try_divide(F.sum("value"), F.sum("n"))
         for place, value in trained.groupBy("place").agg(mean).collect():  # one row for each weight
             flat[place] = flat[place] if value is None else value
@@ -136,30 +168,42 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     side, scores may differ in the last digits between runs.
     """
     docs = docs.select("doc_id", "text")
-    counts = np.zeros(1 << VOCABULARY_BITS)
-    tally = docs.select("text").mapInArrow(_count, "bucket:bigint,n:bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    for bucket, n in tally.collect():  # at most one row for each bucket
-        counts[bucket] = n
-    classes, within = word_classes(counts)
-    flat = fit_network(docs, classes, rounds)
+    vocabulary, others = count_words(docs)
+    flat = fit_network(docs, vocabulary, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _unpack(flat)
         for batch in batches:
             for texts in textscan.text_slices(batch.column("text")):
-                buckets, offsets = _buckets(texts)
-                wanted = classes[buckets]
-                rows, found = _contexts(wanted, offsets), within[buckets].astype(np.float64)
+                words = textscan.split_words(texts, lower=True)
+                offsets = words.offsets
+                wanted, found, common = vocabulary.look_up(words.hashes)
+                rows = _contexts(wanted, offsets)
                 for at in range(0, len(rows), 8192):
                     _, log_p = _forward(weights, rows[at : at + 8192])
                     found[at : at + 8192] += log_p[np.arange(len(log_p)), wanted[at : at + 8192]]
                 total = np.concatenate([[0], np.cumsum(found)])
                 n, sums = np.diff(offsets), total[offsets[1:]] - total[offsets[:-1]]
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
-                mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(n), pa.array(sums), mean], ["doc_id", "n_words", "log_likelihood", "per_word"])
-
-    return docs.mapInArrow(score, "doc_id:bigint,n_words:bigint,log_likelihood:double,per_word:double")
+                # Each text's other words, once each with their number.
+                text, other = words.text_of()[~common], words.hashes[~common]
+                order = np.lexsort((other, text))
+                text, other = text[order], other[order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (other[1:] != other[:-1]))[: len(text)])
+                ends = pa.array(np.searchsorted(text[first], np.arange(len(texts) + 1)), pa.int32())
+                times = np.diff(np.append(first, len(text)))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (other[first].view(np.int64), times)]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n), pa.array(sums), *lists], ["doc_id", "n_words", "score", "words", "times"])
+
+    schema = "doc_id:bigint,n_words:bigint,score:double,words:array<bigint>,times:array<bigint>"
+    # Rows are told apart by a number of their own, since ids may repeat.
+    scored = tables.store(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "word-scores")
+    rest = scored.select("row", F.inline(F.arrays_zip("words", "times"))).withColumnRenamed("words", "word").join(others, "word")
+    rest = rest.groupBy("row").agg(F.sum(F.col("times") * F.col("within")).alias("rest"))
+    total = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rest, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
+    )
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

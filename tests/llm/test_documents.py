@@ -5,10 +5,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from payback.llm import decontamination, lm_scoring, mixing, near_duplicates, quality, repeated_passages, sharding
+from payback.llm import decontamination, lm_scoring, mixing, near_duplicates, quality, repeated_passages, sharding, textscan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, source string, kept string, size int, _bucket int"
@@ -151,6 +153,22 @@ def test_scores_prefer_ordered_text(spark):
     assert (found[151].log_likelihood, found[151].per_word, found[152].n_words) == (0.0, None, 0)
 
 
+def test_rare_words_do_not_score_like_common_ones(spark, monkeypatch):
+    def hashes(words):
+        return textscan.split_words(next(textscan.text_slices(pa.array([" ".join(words)]))), lower=True).hashes
+
+    monkeypatch.setattr(lm_scoring, "COMMON", 100)  # most words are looked up in the table
+    names = [f"r{i}" for i in range(500_000)]
+    low = np.uint64((1 << 18) - 1)
+    alike = next(i for k in range(20) if len(i := np.flatnonzero((hashes(names) ^ hashes([f"the{k}"])) & low == 0)))
+    common = next(f"the{k}" for k in range(20) if (hashes([names[alike[0]]]) ^ hashes([f"the{k}"]))[0] & low == 0)
+    texts = [common] * 2000 + [names[alike[0]]] * 2 + [f"other{i} other{i}" for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(2)
+    found = {r.doc_id: r for r in lm_scoring.score_documents(docs).collect()}
+    assert len(found) == len(texts) and found[2000].per_word == found[2001].per_word
+    assert found[2000].per_word < found[0].per_word - 3
+
+
 def test_mix_reaches_its_targets(spark, nothing):
     rows = [(i, "w " * (1 + i % 9), ["a", "b", "c", None][min(3, i % 7)]) for i in range(4000)] + [(4000, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
