@@ -92,11 +92,11 @@ def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYT
         row = last
 
 
-def split_words(texts: Texts, lower: bool = False) -> Words:
-    """Positions and hashes of all words. ``lower`` makes A-Z hash as a-z."""
+def split_words(texts: Texts, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Positions and hashes of all words. ``lower`` makes A-Z hash as a-z; ``separator`` flags the bytes between words."""
     code = _BYTE_CODE_LOWER if lower else _BYTE_CODE
     data, size = texts.data, len(texts.data)
-    is_word = ~_SEPARATOR[data]
+    is_word = ~separator[data]
     begins = np.zeros(size + 1, bool)  # whether a word cannot continue from the byte before
     begins[1:] = ~np.append(is_word, False)[:-1]
     begins[texts.offsets] = True
