@@ -30,7 +30,7 @@ TOP = 2_000
 #: Bits of the bitmap of frequent parts (8 MB).
 BITMAP_BITS = 26
 #: Text that is counted at once, and the words whose phrases one filter counts.
-SLICE_BYTES, WORDS_PER_FILTER = 16 << 20, 500_000
+SLICE_BYTES, WORDS_PER_FILTER = 6 << 20, 500_000
 
 _BUCKETS = 256
 _PIECE_END = np.zeros(256, bool)
@@ -55,7 +55,7 @@ def read_tokens(texts: textscan.Texts, languages: np.ndarray) -> Tokens:
     """``languages`` holds a number for the language of each text."""
     words = textscan.split_words(texts, lower=True, separator=_SEPARATOR)
     text_of = words.text_of()
-    piece = np.cumsum(_PIECE_END[texts.data], dtype=np.int64)[words.starts] if len(texts.data) else words.starts
+    piece = np.cumsum(_PIECE_END[texts.data], dtype=np.int32)[words.starts] if len(texts.data) else words.starts
     joined = np.zeros(len(text_of), bool)
     joined[:-1] = (piece[1:] == piece[:-1]) & (text_of[1:] == text_of[:-1])
     return Tokens(textscan.mix(words.hashes ^ languages[text_of]), words, text_of, joined)
