@@ -127,11 +127,6 @@ def advantage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.advantage_quantiles(wide_grid(spark, folder))
 
 
-def dashboard_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard extract's rows, before they are written out."""
-    return reports.dashboard_extract(wide_grid(spark, folder))
-
-
 def break_even_predictor(spark: SparkSession, folder: str) -> DataFrame:
     """Screening-model predictions of break-even for every comparison, trained on 80% of them."""
     ensure_checkpoint_dir(spark)

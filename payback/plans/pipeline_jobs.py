@@ -1,9 +1,9 @@
 """Whole jobs that write tables: model build, exports, reloads and refreshes.
 
 Each job takes a Spark session and a folder of input tables. Output tables
-live in databases under the session's checkpoint root (a shared folder), so
-every executor can reach them; a rerun in the same session replaces their
-contents through the catalog.
+live in databases under one output folder (see :func:`payback.session.output_root`),
+which every session shares; a rerun, also in a later session, replaces their
+contents.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from payback import schemas
-from payback.operators import model, reports, revisions, validate
+from payback.operators import model, reports, revisions, stored_views, validate
 from payback.plans import validation_jobs
-from payback.session import checkpoint_root
-from payback.sources import catalog, csv_intake
+from payback.session import output_root
+from payback.sources import catalog, csv_files, csv_intake
 from payback.sources.tables import read_model_inputs, read_table
 
 MONTHLY_RESULTS = T.StructType(
@@ -82,11 +82,13 @@ PIPELINE_DATABASE = "payback_pipeline"
 MERGE_DATABASE = "payback_merge"
 REPORT_DATABASE = "payback_reports"
 INTAKE_DATABASE = "payback_intake"
+VIEW_DATABASE = "payback_views"
+FILES_DATABASE = "payback_files"
 
 
 def database(spark: SparkSession, name: str) -> str:
-    """Create ``name`` under the checkpoint root if missing; returns the name."""
-    catalog.create_database(spark, name, os.path.join(checkpoint_root(spark), "warehouse", f"{name}.db"))
+    """Create ``name`` under the output folder if missing; returns the name."""
+    catalog.create_database(spark, name, os.path.join(output_root(spark), f"{name}.db"))
     return name
 
 
@@ -183,7 +185,7 @@ def scenario_table_reload(spark: SparkSession, folder: str) -> DataFrame:
     db = database(spark, INPUT_DATABASE)
     for _ in range(2):
         tables = catalog.reload_model_inputs(spark, db, inputs)
-    catalog.table_row_counts(spark, tables).write.mode("overwrite").saveAsTable(f"`{db}`.`load_counts`")
+    catalog.save_table(catalog.table_row_counts(spark, tables), db, "load_counts")
     return spark.table(tables["scenarios"])
 
 
@@ -206,11 +208,38 @@ def publish_model_views(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.publish_views(model_views(*read_model_inputs(spark, folder)))
 
 
+def stored_model_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the model as stored views, then reload the scenarios below them with the revisions applied.
+
+    Returns the annual summary as a session other than the publishing one reads it.
+    """
+    scenarios, fees, periods = read_model_inputs(spark, folder)
+    db = database(spark, VIEW_DATABASE)
+    tables = catalog.reload_model_inputs(spark, db, {"scenarios": scenarios, "fees": fees, "periods": periods})
+    stored_views.publish_stored_views(spark, db)
+    merged = revisions.scenario_revision_upsert(scenarios, read_table(spark, folder, "scenario_revisions"))
+    catalog.reload_table(merged, tables["scenarios"])
+    return spark.newSession().table(f"`{db}`.`v_annual_summary`")
+
+
 # ---------------------------------------------------------------------------
 # End to end
 # ---------------------------------------------------------------------------
 
 
+def payback_from_csv_files(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Load ``scenarios.csv``, ``fees.csv`` and ``periods.csv`` into the stored tables and return each break-even month.
+
+    A value that does not fit its column stops the load. The row count of each table goes to ``load_counts``.
+    """
+    scenarios, fees, periods = csv_files.read_model_inputs_csv(spark, csv_folder)
+    db = database(spark, FILES_DATABASE)
+    tables = catalog.reload_model_inputs(spark, db, {"scenarios": scenarios, "fees": fees, "periods": periods})
+    catalog.save_table(catalog.table_row_counts(spark, tables), db, "load_counts")
+    return model.break_even(model.build_wide(*(spark.table(tables[name]) for name in ("scenarios", "fees", "periods"))))
+
+
+
 def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Intake to break-even in one job.
 
@@ -229,17 +258,17 @@ def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     reports_db = db
 
     rejects = csv_intake.scenario_csv_rejects(intake)
-    rejects.write.mode("overwrite").saveAsTable(f"`{db}`.`intake_rejects`")
+    catalog.save_table(rejects, db, "intake_rejects")
     accepted = csv_intake.scenario_csv_load(intake).select(*schemas.SCENARIO_COLUMNS)
     tables = catalog.reload_model_inputs(spark, db, {"scenarios": accepted, "fees": fees, "periods": periods})
-    catalog.table_row_counts(spark, tables).write.mode("overwrite").saveAsTable(f"`{db}`.`load_counts`")
+    catalog.save_table(catalog.table_row_counts(spark, tables), db, "load_counts")
 
     loaded = {name: spark.table(qualified) for name, qualified in tables.items()}
     report = validate.validate_inputs(loaded, csv_intake.check_type_fit(intake))
-    report.write.mode("overwrite").saveAsTable(f"`{db}`.`validation_report`")
+    catalog.save_table(report, db, "validation_report")
 
     wide = model.build_wide(loaded["scenarios"], loaded["fees"], loaded["periods"])
-    wide.write.mode("overwrite").saveAsTable(f"`{db}`.`model_grid`")
+    catalog.save_table(wide, db, "model_grid")
     grid = spark.table(f"`{db}`.`model_grid`")
     catalog.export_csv(model.annual_summary(grid), reports_db, "annual_summary", ["comparison_id", "scenario_id", "year_num"])
     catalog.export_csv(
@@ -256,7 +285,7 @@ def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
             "v_break_even_hint": model.cumulative_advantage(grid),
         }
     )
-    catalog.publish_views(views).write.mode("overwrite").saveAsTable(f"`{db}`.`view_counts`")
+    catalog.save_table(catalog.publish_views(views), db, "view_counts")
     return model.break_even(grid)
 
 
@@ -269,15 +298,13 @@ def merged_scenarios_table(spark: SparkSession, folder: str) -> DataFrame:
     target = catalog.create_table(spark, db, "scenarios_merged", schemas.SCENARIOS)
     catalog.reload_table(merged, target)
     quarantined = revisions.revision_quarantine(changes)
-    quarantined.write.mode("overwrite").saveAsTable(f"`{db}`.`revision_quarantine`")
+    catalog.save_table(quarantined, db, "revision_quarantine")
     return spark.table(target)
 
 
 def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written in place of the table ``name`` of an earlier run, and read back."""
-    qualified = f"`{database(spark, INTAKE_DATABASE)}`.`{name}`"
-    rows.write.mode("overwrite").saveAsTable(qualified)
-    return spark.table(qualified)
+    return spark.table(catalog.save_table(rows, database(spark, INTAKE_DATABASE), name))
 
 
 def scenario_csv_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder that holds the tables and exports of all jobs, the same in every session.
+
+    Set ``spark.payback.output.dir`` to choose it; otherwise it is the session's warehouse.
+    """
+    return spark.conf.get("spark.payback.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "payback", job, uuid.uuid4().hex)

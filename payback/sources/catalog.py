@@ -2,9 +2,9 @@
 
 Tables are Parquet tables in a database of the session catalog. Reloading
 replaces a table's contents (``INSERT OVERWRITE``), so running a load twice
-never duplicates rows. Exports are CSV tables of their own, so a rerun
-replaces the export folder's files through the catalog rather than by
-deleting paths.
+never duplicates rows. Exports are CSV tables of their own. Every table has a
+fixed folder below its database's, so a later session, which may start with
+an empty catalog, replaces the files of an earlier one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from payback import schemas
 
 MODEL_INPUTS = {"scenarios": schemas.SCENARIOS, "fees": schemas.FEES, "periods": schemas.PERIODS}
 
-KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Blanks around text stay, and a quote within text is doubled.
+PLAIN_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -32,11 +33,24 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType, partitioned_by: str | None = None) -> str:
+def table_folder(spark: SparkSession, database: str, name: str) -> str:
+    """The fixed folder of a table, whether it exists yet or not."""
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
+def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType) -> str:
     """Create a typed Parquet table if it does not exist; returns its qualified name."""
     qualified = f"`{database}`.`{name}`"
-    partition = f" PARTITIONED BY (`{partitioned_by}`)" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet{partition}")
+    folder = table_folder(spark, database, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet LOCATION '{folder}'")
+    return qualified
+
+
+def save_table(df: DataFrame, database: str, name: str, file_format: str = "parquet", **options: str) -> str:
+    """Write ``df`` in place of the table ``name`` of an earlier run; returns its qualified name."""
+    qualified = f"`{database}`.`{name}`"
+    folder = table_folder(df.sparkSession, database, name)
+    df.write.format(file_format).options(path=folder, **options).mode("overwrite").saveAsTable(qualified)
     return qualified
 
 
@@ -88,15 +102,7 @@ def export_csv(df: DataFrame, database: str, name: str, sort_keys: list[str]) ->
     rows in key order. Overwriting the table replaces the previous export.
     Returns the table's qualified name.
     """
-    qualified = f"`{database}`.`{name}`"
-    (
-        df.orderBy(*sort_keys)
-        .write.format("csv")
-        .options(header="true", dateFormat="yyyy-MM-dd", **KEEP_BLANKS)
-        .mode("overwrite")
-        .saveAsTable(qualified)
-    )
-    return qualified
+    return save_table(df.orderBy(*sort_keys), database, name, "csv", header="true", dateFormat="yyyy-MM-dd", **PLAIN_CSV)
 
 
 def export_location(spark: SparkSession, qualified: str) -> str:
@@ -108,5 +114,5 @@ def export_location(spark: SparkSession, qualified: str) -> str:
 def read_export(spark: SparkSession, qualified: str, schema: T.StructType) -> DataFrame:
     """The export's files read back as typed rows."""
     # Missing values are empty and empty texts are "", so no text may stand for null.
-    options = {"header": "true", "nullValue": "\0", **KEEP_BLANKS}
+    options = {"header": "true", "nullValue": "\0", **PLAIN_CSV}
     return spark.read.schema(schema).options(**options).csv(export_location(spark, qualified))

@@ -30,24 +30,25 @@ from payback import schemas
 # never closed runs to the end. The possessive loops keep long fields off the stack.
 _FIELD = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 _QUOTED = r'^"(?:[^"]++|"")*+"$'
-_INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _decimal_pattern(fraction_digits: int) -> str:
+def decimal_pattern(fraction_digits: int) -> str:
+    """Plain decimals with at most so many fraction digits."""
     return rf"^[+-]?([0-9]+(\.[0-9]{{0,{fraction_digits}}})?|\.[0-9]{{1,{fraction_digits}}})$"
 
 
 # Column checks in schema order: name, Spark type, text pattern (None for free text).
 FIELD_RULES: list[tuple[str, T.DataType, str | None]] = [
-    ("comparison_id", T.LongType(), _INTEGER),
+    ("comparison_id", T.LongType(), INTEGER),
     ("scenario_id", T.StringType(), None),
     ("employer_size", T.StringType(), None),
-    ("rehire_cycle_months", T.IntegerType(), _INTEGER),
-    ("base_value_add_year1_gbp", schemas.MONEY, _decimal_pattern(2)),
-    ("growth_rate_yearly", schemas.RATE, _decimal_pattern(6)),
-    ("loyalty_saving_yearly_gbp", schemas.MONEY, _decimal_pattern(2)),
-    ("recruitment_cost_per_hire_gbp", schemas.MONEY, _decimal_pattern(2)),
-    ("training_cost_per_hire_gbp", schemas.MONEY, _decimal_pattern(2)),
+    ("rehire_cycle_months", T.IntegerType(), INTEGER),
+    ("base_value_add_year1_gbp", schemas.MONEY, decimal_pattern(2)),
+    ("growth_rate_yearly", schemas.RATE, decimal_pattern(6)),
+    ("loyalty_saving_yearly_gbp", schemas.MONEY, decimal_pattern(2)),
+    ("recruitment_cost_per_hire_gbp", schemas.MONEY, decimal_pattern(2)),
+    ("training_cost_per_hire_gbp", schemas.MONEY, decimal_pattern(2)),
 ]
 FIELD_NAMES = [name for name, _, _ in FIELD_RULES]
 N_FIELDS = len(FIELD_RULES)

@@ -3,10 +3,11 @@
 from decimal import Decimal as D
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from payback import schemas
 from payback.operators import model
-from payback.sources.csv_files import read_model_inputs_csv
+from payback.sources.csv_files import read_csv, read_model_inputs_csv, write_csv
 from tests.helpers import FEE_ROWS, periods_rows
 
 
@@ -46,5 +47,22 @@ def test_unparseable_value_fails_the_load(spark, tmp_path):
     # A deliberately corrupted amount, made up for the test.
     write_inputs(tmp_path, SINGLE[:2] + ["no_sponsorship,small_or_medium,24,abc,0,0,5000,3000"])
     scenarios, _, _ = read_model_inputs_csv(spark, str(tmp_path))
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(PySparkException, match="base_value_add_year1_gbp is not decimal"):
         scenarios.collect()
+
+
+@pytest.mark.parametrize("value", ["15000.005", "1e3", " 15000", "99999999999.00", '""'])
+def test_misfit_amounts_are_never_coerced(spark, tmp_path, value):
+    write_inputs(tmp_path, SINGLE[:2] + [f"no_sponsorship,small_or_medium,24,{value},0,0,5000,3000"])
+    with pytest.raises(PySparkException, match="is not decimal"):
+        read_model_inputs_csv(spark, str(tmp_path))[0].collect()
+
+
+def test_texts_and_missing_values_survive(spark, tmp_path):
+    # Texts made up to be hard to write as CSV.
+    texts = ["", None, " a ", "a,b", 'say "so"', '"', "back\\slash", "\\", 'end\\"', "two\nlines", "cr\rlf\r\n", "#x", "\t", "é𝄞", ","]
+    rows = [(i, t, t, None if i % 3 else i, D(i), None, None, D("-0.01"), None) for i, t in enumerate(texts)] * 2
+    table = spark.createDataFrame(rows, schemas.SCENARIOS)
+    write_csv(table.repartition(3), str(tmp_path / "rows"))
+    found = read_csv(spark, str(tmp_path / "rows"), schemas.SCENARIOS)
+    assert found.exceptAll(table).count() == 0 and table.exceptAll(found).count() == 0

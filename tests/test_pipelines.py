@@ -37,6 +37,34 @@ def test_cumulative_export_round_trips_sorted(spark, folder):
     assert pipeline_jobs.cumulative_net_export(spark, folder).count() == n_rows
 
 
+def test_a_later_session_replaces_the_export(spark):
+    """A new catalog does not know the table of an earlier session, but its folder is the same."""
+    first = spark.range(5).selectExpr("id", "'old' AS name")
+    db = pipeline_jobs.database(spark, "payback_reports")
+    qualified = catalog.export_csv(first, db, "replaced", ["id"])
+    folder = catalog.export_location(spark, qualified)
+    spark.sql(f"DROP TABLE {qualified}")  # leaves the files
+    later = spark.newSession()
+    second = later.range(2).selectExpr("id", "'new' AS name")
+    assert catalog.export_location(later, catalog.export_csv(second, db, "replaced", ["id"])) == folder
+    assert same(catalog.read_export(later, qualified, second.schema), second)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_stored_views_equal_the_operators(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    for _ in range(2):
+        summary = pipeline_jobs.stored_model_views(spark, folder)
+    scenarios, fees, periods = read_model_inputs(spark, folder)
+    merged = revisions.scenario_revision_upsert(scenarios, read_table(spark, folder, "scenario_revisions"))
+    for name, expected in pipeline_jobs.model_views(merged, fees, periods).items():
+        found = spark.table(f"payback_views.{name}")
+        assert found.dtypes == expected.dtypes, name
+        assert same(found, expected), name
+    assert summary.sparkSession is not spark
+    assert sorted(summary.collect()) == sorted(spark.table("payback_views.v_annual_summary").collect())
+
+
 def test_reload_twice_equals_input(spark, folder):
     reloaded = pipeline_jobs.scenario_table_reload(spark, folder)
     assert same(reloaded, read_table(spark, folder, "scenarios"))
