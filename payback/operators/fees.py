@@ -38,3 +38,14 @@ def fee_change_history(history: DataFrame) -> DataFrame:
         "amount_gbp",
         (F.col("amount_gbp") - F.col("_before")).alias("change_gbp"),
     )
+
+
+def fees_in_force(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """The amount of every fee in each month of the calendar: the latest one effective by the month's first day.
+
+    A fee without an entry by then has no row. Both inputs are small dimensions, so each month is joined to all
+    earlier entries.
+    """
+    known = periods.join(history, F.col("effective_from") <= F.col("period_start_date"))
+    latest = F.max_by("amount_gbp", "effective_from").alias("amount_gbp")
+    return known.groupBy("month_index", "employer_size", "fee_type").agg(latest)

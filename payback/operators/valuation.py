@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payback import schemas
 from payback.functions.money import per_month
-from payback.operators import model, reports
+from payback.operators import fees, model, reports
 
 DISCOUNT_RATES = (Decimal("0.000"), Decimal("0.035"), Decimal("0.100"))
 
@@ -101,6 +101,30 @@ def fee_versions(history: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("version", "effective_from")
 
 
+def payback_with_dated_fees(scenarios: DataFrame, history: DataFrame, periods: DataFrame) -> DataFrame:
+    """Break-even, final lead and sponsorship cost of every comparison when fees change on their dates.
+
+    Each month's skills charge is a twelfth of the yearly amount in force; licence and visa are charged in month 1.
+    A fee without an entry by then is unknown, not zero.
+    """
+    schedule = model.fee_schedule(fees.fees_in_force(history, periods), ["month_index"])
+    wide = model.monthly_wide(model.resolve_arms(scenarios), periods, dated_fees=schedule)
+    ahead = F.when(F.col("lead_c") > 0, F.col("month_index"))
+    totals = wide.groupBy(*model.KEY).agg(
+        F.min(ahead).alias("break_even_month"),
+        F.min_by("lead_c", ahead).alias("break_even_c"),
+        F.max_by("lead_c", "month_index").alias("final_c"),
+        F.sum(F.col("s_cost_u").cast("decimal(20,0)")).alias("cost_u"),
+    )
+    return totals.select(
+        *model.KEY,
+        "break_even_month",
+        model.from_units(F.col("break_even_c"), 2).alias("break_even_advantage"),
+        model.from_units(F.col("final_c"), 2).alias("final_advantage"),
+        F.round(F.col("cost_u") * F.lit(Decimal("0.000001")), 2).cast("decimal(20,2)").alias("sponsored_cost_gbp"),
+    )
+
+
 def break_even_by_fee_version(scenarios: DataFrame, history: DataFrame, periods: DataFrame) -> DataFrame:
     """Break-even month and final lead of every comparison under each fee schedule that has applied or is announced.
 

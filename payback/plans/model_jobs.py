@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payback.operators import fees, model, predictor, reports, valuation
+from payback.operators import fees, model, predictor, reports, risk, valuation
 from payback.session import ensure_checkpoint_dir
 from payback.sources.tables import read_model_inputs, read_table
 
@@ -161,3 +161,11 @@ def model_spot_checks(spark: SparkSession, folder: str) -> DataFrame:
 def advantage_drivers(spark: SparkSession, folder: str) -> DataFrame:
     scenarios, fees, periods = read_model_inputs(spark, folder)
     return valuation.advantage_drivers(model.comparison_inputs(scenarios, fees), periods)
+
+
+def payback_with_dated_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.payback_with_dated_fees(*(read_table(spark, folder, name) for name in ("scenarios", "fee_history", "periods")))
+
+
+def payback_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.payback_risk(*read_model_inputs(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from payback import schemas
-from payback.operators import model, reports, revisions, stored_views, validate
+from payback.operators import employers, model, reports, revisions, stored_views, validate
 from payback.plans import validation_jobs
 from payback.session import output_root
 from payback.sources import catalog, csv_files, csv_intake
@@ -84,6 +84,7 @@ REPORT_DATABASE = "payback_reports"
 INTAKE_DATABASE = "payback_intake"
 VIEW_DATABASE = "payback_views"
 FILES_DATABASE = "payback_files"
+EMPLOYER_DATABASE = "payback_employers"
 
 
 def database(spark: SparkSession, name: str) -> str:
@@ -323,3 +324,29 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     report = validation_jobs.validate_inputs(spark, folder)
     _stored(spark, report, "validation_report")
     return report
+
+
+# ---------------------------------------------------------------------------
+# Employers
+# ---------------------------------------------------------------------------
+
+
+def _merged_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every plan with its verdict, and return those that count, added up."""
+    judged = employers.judge_plans(read_table(spark, folder, "hiring_plans"), read_table(spark, folder, "scenarios"))
+    plans = spark.table(catalog.save_table(judged, database(spark, EMPLOYER_DATABASE), "judged_plans"))
+    return employers.merge_plans(plans)
+
+
+def employer_cash_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employer's monthly cash plan, stored as a table; plans left out go to ``plans_left_out`` with a reason."""
+    merged = _merged_plans(spark, folder)
+    db = database(spark, EMPLOYER_DATABASE)
+    catalog.save_table(spark.table(f"`{db}`.`judged_plans`").where("reason IS NOT NULL"), db, "plans_left_out")
+    rows = employers.cash_plan(merged, *read_model_inputs(spark, folder))
+    return spark.table(catalog.save_table(rows, db, "cash_plan"))
+
+
+def employer_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """When sponsoring pays back for each employer as a whole."""
+    return employers.employer_payback(_merged_plans(spark, folder), *read_model_inputs(spark, folder))

@@ -101,6 +101,16 @@ CHECKPOINTS = T.StructType(
 
 FEE_HISTORY = T.StructType([*FEES.fields, T.StructField("effective_from", T.DateType())])
 
+HIRING_PLANS = T.StructType(
+    [
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("employer_id", T.LongType()),
+        T.StructField("comparison_id", T.LongType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("n_hires", T.IntegerType()),
+    ]
+)
+
 INPUT_SCHEMAS = {
     "scenarios": SCENARIOS,
     "fees": FEES,
@@ -109,6 +119,7 @@ INPUT_SCHEMAS = {
     "scenario_revisions": SCENARIO_REVISIONS,
     "checkpoints": CHECKPOINTS,
     "fee_history": FEE_HISTORY,
+    "hiring_plans": HIRING_PLANS,
 }
 
 # Result column types.

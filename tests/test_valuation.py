@@ -94,3 +94,33 @@ def test_causes_add_up_to_the_lead(spark, data_root, wide):
         assert list(r[1:6]) == [c.quantize(D("0.01"), ROUND_HALF_UP) for c in causes]
         assert sum(r[1:7]) == r.final_advantage
     assert not months
+
+
+def test_dated_fees_apply_from_their_date(spark):
+    """A charge that rises in month 30 alters costs from then on; licence and visa follow month 1's date alone."""
+    scenarios, _, periods = frames(spark)
+    starts = {r.month_index: r.period_start_date for r in periods.collect()}
+    entries = [(*row, starts[1] - datetime.timedelta(days=400)) for row in FEE_ROWS]
+    rise = ("small_or_medium", "immigration_skills_charge", D("1200"), "yearly", starts[29] + datetime.timedelta(days=3))
+    late = ("small_or_medium", "licence_fee", D("99999"), "one_off", starts[1] + datetime.timedelta(days=1))
+
+    def result(rows):
+        return valuation.payback_with_dated_fees(scenarios, spark.createDataFrame(rows, schemas.FEE_HISTORY), periods).first()
+
+    flat, risen = result(entries), result([*entries, *entries[:2], rise, late])
+    monthly = [D("30.333333"), D("100")]
+    assert flat.sponsored_cost_gbp == (60 * monthly[0] + 1536).quantize(D("0.01"), ROUND_HALF_UP)
+    assert risen.sponsored_cost_gbp == (29 * monthly[0] + 31 * monthly[1] + 1536).quantize(D("0.01"), ROUND_HALF_UP)
+    assert risen.break_even_month == flat.break_even_month
+    unknown = result([e for e in entries if e[1] != "immigration_skills_charge"])
+    assert unknown[1:] == (None, None, None, None)
+
+
+def test_a_constant_history_gives_the_undated_model(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    scenarios, fees, periods = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("scenarios", "fees", "periods"))
+    history = fees.selectExpr("*", "DATE'2000-01-01' AS effective_from")
+    found = valuation.payback_with_dated_fees(scenarios, history, periods)
+    headline = reports.headline_kpis(model.build_wide(scenarios, fees, periods))
+    columns = ["comparison_id", "break_even_month", "break_even_advantage"]
+    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, headline.select(columns).collect()))
