@@ -7,11 +7,12 @@ for all but short texts. Two sets agree in a coordinate with the probability of
 their similarity. Bands of coordinates bring similar classes together.
 
 A band may gather a large family of texts. All members are first compared with
-one hub, the smallest id, which links most of them. Each member then stands as
-its difference from the hub, a short list. Two members differ in what only one
-of the two lists holds, so the members that the hub did not link are compared
-with all others by these lists, in blocks of bounded size, and no list of pairs
-is ever written.
+one hub, the smallest id. Each member then stands as its difference from the hub, a
+short list, and two members differ in what only one of their lists holds. Members
+that the hub does not link are compared with a second hub, chosen among them, so one odd
+text with the smallest id cannot keep a family apart. Members outside the largest group are then compared
+with all others, in blocks of bounded size. A block writes only links that join two groups, so the links of a
+family stay in proportion to its members.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: 36 bands of 5 coordinates miss a pair at the least similarity with a probability of 6e-7.
 BANDS, BAND_WIDTH = 36, 5
-#: Members of a family on each side of a block.
-BLOCK = 1024
+#: Members of a family on each side of a block, and the shingles in their differences, on average.
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
 
 _SKETCH = "n_shingles:bigint,set_a:bigint,set_b:bigint,bands:array<bigint>"
 
@@ -119,8 +120,24 @@ def _compare_with_hub(similarity: int):
     return run
 
 
+def _compare_with_second(similarity: int):
+    """Whether each member is linked with the second hub of its family, given what sets both apart from the first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            columns = [batch.column(c).to_pylist() for c in ("second_difference", "difference", "second_size", "size")]
+            for one, other, size, other_size in zip(*columns, strict=True):
+                apart = len(np.setxor1d(np.array(one, np.int64), np.array(other, np.int64), assume_unique=True))
+                linked.append(_similar((size + other_size - apart) // 2, size, other_size, similarity))
+            names = ["hub", "member", "second"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(linked, pa.bool_())], [*names, "linked"])
+
+    return run
+
+
 def _block_links(similarity: int):
-    """Links between the loose members and the other members of one block of a family."""
+    """Links between members of one block of a family; only those that join two groups."""
 
     def run(block: pa.Table) -> pa.Table:
         loose = block.column("loose").to_numpy()
@@ -128,24 +145,30 @@ def _block_links(similarity: int):
         for side in (block.filter(pa.array(loose)), block.filter(pa.array(~loose))):
             lists = side.column("difference").combine_chunks()
             counts = np.diff(lists.offsets.to_numpy())
-            sides.append((side.column("member").to_numpy(), side.column("size").to_numpy(), counts, lists.flatten().to_numpy()))
-        (ids, sizes, counts, values), (other_ids, other_sizes, other_counts, other_values) = sides
+            sides.append((*(side.column(c).to_numpy().copy() for c in ("member", "size", "label")), counts, lists.flatten().to_numpy()))
+        (ids, sizes, labels, counts, values), (other_ids, other_sizes, other_labels, other_counts, other_values) = sides
         order = np.argsort(other_values)
         owner, other_values = np.repeat(np.arange(len(other_ids)), other_counts)[order], other_values[order]
         begin = np.searchsorted(other_values, values)
         hits = np.searchsorted(other_values, values, "right") - begin
         ends = np.concatenate([[0], np.cumsum(counts)])
-        out = []
+        links = []
         for i in range(len(ids)):
+            if (other_labels == labels[i]).all():
+                continue
             at, n = begin[ends[i] : ends[i + 1]], hits[ends[i] : ends[i + 1]]
             found = np.arange(n.sum()) + np.repeat(at - np.concatenate([[0], np.cumsum(n)[:-1]]), n)
             shared = np.bincount(owner[found], minlength=len(other_ids))
             different = counts[i] + other_counts - 2 * shared
             common = (sizes[i] + other_sizes - different) // 2
-            near = np.flatnonzero(_similar(common, sizes[i], other_sizes, similarity) & (other_ids != ids[i]))
-            out.append((np.full(len(near), ids[i]), other_ids[near]))
-        pairs = [np.concatenate(x) if out else np.zeros(0, np.int64) for x in (list(zip(*out, strict=True)) or [[], []])]
-        return pa.table({"hub": pa.array(pairs[0], pa.int64()), "member": pa.array(pairs[1], pa.int64())})
+            near = np.flatnonzero(_similar(common, sizes[i], other_sizes, similarity) & (other_labels != labels[i]))
+            joined, first = np.unique(other_labels[near], return_index=True)
+            links += [(ids[i], other) for other in other_ids[near[first]]]
+            if len(joined):
+                labels[np.isin(labels, joined)] = labels[i]
+                other_labels[np.isin(other_labels, joined)] = labels[i]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"hub": pairs[:, 0], "member": pairs[:, 1]})
 
     return run
 
@@ -169,17 +192,35 @@ def similar_links(groups: DataFrame, docs: DataFrame, similarity: int = SIMILARI
     compared = tables.store(pairs.mapInArrow(_compare_with_hub(similarity), schema), "near-compared")
 
     family = compared.where("size(difference) > 0")
-    loose = F.count(F.when(~F.col("linked"), 1))
-    blocks = family.groupBy("hub").agg(F.ceil(loose / BLOCK).alias("rows"), F.ceil(F.count("*") / BLOCK).alias("columns"))
-    family = family.join(blocks.where("rows > 0"), "hub")
+    apart = family.where("NOT linked")
+    seconds = apart.groupBy("hub").agg(F.min(F.struct("member", "size", "difference")).alias("s"))
+    seconds = seconds.select(
+        "hub", F.col("s.member").alias("second"), F.col("s.size").alias("second_size"), F.col("s.difference").alias("second_difference")
+    )
+    schema = "hub:bigint,member:bigint,second:bigint,linked:boolean"
+    second = tables.store(apart.join(seconds, "hub").mapInArrow(_compare_with_second(similarity), schema), "near-second").where("linked")
+
+    # A member's label is the hub that links it, or itself.
+    family = family.join(second.drop("linked"), ["hub", "member"], "left")
+    family = family.withColumn("label", F.when(F.col("linked"), F.col("hub")).otherwise(F.coalesce("second", "member")))
+    groups = family.groupBy("hub", "label").agg(F.count("*").alias("n"), F.sum(F.size("difference")).alias("shingles"))
+    totals = groups.groupBy("hub").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")
+    )
+    share = F.greatest(F.lit(1 / BLOCK), F.col("shingles") / F.col("n") / BLOCK_SHINGLES)  # blocks for each member
+    blocks = totals.where("n_main < n").select(
+        "hub", "main", F.ceil((F.col("n") - F.col("n_main")) * share).alias("rows"), F.ceil(F.col("n") * share).alias("columns")
+    )
+    family = family.join(blocks, "hub")
     place = F.xxhash64("member", F.lit("block"))
     row, column = F.pmod(place, F.col("rows")), F.pmod(place, F.col("columns"))
     every = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(c) - 1)) for c in ("rows", "columns")]
-    keep = ["hub", "member", "size", "difference"]
-    left = family.where("NOT linked").select(*keep, F.lit(True).alias("loose"), row.alias("row"), every[1].alias("column"))
+    keep = ["hub", "member", "size", "difference", "label"]
+    left = family.where("label != main").select(*keep, F.lit(True).alias("loose"), row.alias("row"), every[1].alias("column"))
     right = family.select(*keep, F.lit(False).alias("loose"), every[0].alias("row"), column.alias("column"))
     others = left.unionByName(right).groupBy("hub", "row", "column").applyInArrow(_block_links(similarity), "hub:bigint,member:bigint")
-    return compared.where("linked").select("hub", "member").unionByName(others)
+    by_second = second.where("member != second").select(F.col("second").alias("hub"), "member")
+    return compared.where("linked").select("hub", "member").unionByName(by_second).unionByName(others)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

@@ -112,6 +112,23 @@ def test_corpus_drops_copies_with_four_fifths_in_common(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_links_stay_in_proportion_to_a_family(spark):
+    """One loosely similar text with the smallest id must not make every pair of 800 near copies a link."""
+    base = _text(77, 400).split()
+    odd = ["other" if i % 26 == 0 else w for i, w in enumerate(base)]
+    copies = [[f"new{k}" if i == 5 + k % 390 else w for i, w in enumerate(base)] for k in range(800)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([odd, *copies])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    one_key = spark.createDataFrame([(7, i, len(_shingles(t))) for i, t in rows], "key bigint, doc_id bigint, size bigint")
+    links = near_duplicates.similar_links(one_key, docs, 80).collect()
+    assert len(links) < 2_000
+    reached, more = {1}, True
+    while more:
+        more = {x for pair in links if reached & set(pair) for x in pair} - reached
+        reached |= more
+    assert reached == set(range(1, 801))
+
+
 def test_leaks_are_found_edited_or_not(spark, nothing):
     item = _text(5, 40)
     words = item.split()
