@@ -36,13 +36,15 @@ _ROWS = 32  # comparisons whose samples are held at once
 
 
 def even_factors(samples: int, dimensions: int, spread: float) -> np.ndarray:
-    """Points that fill a cube around 1 evenly: multiples of powers of a root of x^(d+1) = x + 1, without their whole parts."""
-    root = 1.5
-    for _ in range(60):
-        root = (1 + root) ** (1 / (dimensions + 1))
-    steps = root ** -np.arange(1, dimensions + 1)
-    places = (0.5 + np.arange(1, samples + 1)[:, None] * steps) % 1
-    return (1 + spread * (2 * places - 1)).T
+    """Points that fill a cube around 1 evenly: the digits of 1, 2, 3, ... mirrored at the point, in a prime base for each axis."""
+    places = np.zeros((dimensions, samples))
+    for axis, base in enumerate((2, 3, 5, 7, 11, 13, 17, 19)[:dimensions]):
+        rest, unit = np.arange(1, samples + 1), 1.0
+        while rest.any():
+            unit /= base
+            rest, digit = np.divmod(rest, base)
+            places[axis] += digit * unit
+    return 1 + spread * (2 * places - 1)
 
 
 def lead_probabilities(values: dict[str, np.ndarray], months: list[int], factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
