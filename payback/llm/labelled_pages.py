@@ -25,6 +25,10 @@ ARTICLE = [
     "<figure><img src='a.png'><figcaption>{s}</figcaption></figure>",
     "<p>{w}, | {w} | {w} | {w} | {w}</p>",
     "<p>{w}</p>",
+    "<h2>{w}</h2><ul><li><a href='/s'>{t}</a></li><li><a href='/u'>{w} {w}</a></li><li><a href='/v'>{t}</a></li></ul>",
+    "<p><a href='/g'>{w} {w}.</a></p>",
+    "<div class='footnotes'><ol><li>{w} {w}. <a href='#1'>{w}</a></li><li>{s}</li></ol></div>",
+    "<p>{w} <a href='/g'>{w}</a>.</p>",
 ]
 FURNITURE = [
     "<nav><ul><li><a href='/a'>{w}</a></li><li><a href='/b'>{w} {w}</a></li><li><a href='/c'>{w}</a></li></ul></nav>",
@@ -70,7 +74,7 @@ def labelled_pages(count: int = 240, seed: int = 11) -> list[str]:
     """``count`` labelled pages, the same ones for the same seed."""
     dice, pages = random.Random(seed), []
     for _ in range(count):
-        title = "<h1>{t}</h1>" if dice.random() < 0.8 else "<header><h1>{t}</h1></header>"
+        title = dice.choices(["<h1>{t}</h1>", "<header><h1>{t}</h1></header>", "<div class='headline'>{t}</div>"], [7, 2, 1])[0]
         body = title + "".join(dice.choices(ARTICLE, [6, 4, 2] + [1] * (len(ARTICLE) - 3), k=dice.randint(1, 8)))
         inner = f"<span data-main='0'>{dice.choice(FURNITURE[9:])}</span>" if dice.random() < 0.4 else ""
         before, after = dice.choices(FURNITURE, k=dice.randint(1, 3)), dice.choices(FURNITURE, k=dice.randint(1, 4))

@@ -37,11 +37,15 @@ SIBLINGS = {
     **dict.fromkeys(("option",), (("option",), ("select",))),
 }
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+FURNITURE_TAGS = ("nav", "footer", "aside", "form", "menu")
+#: Whole words in names of elements that surround an article, also at the end of a longer word such as ``sitefooter``.
 FURNITURE_WORDS = re.compile(
-    r"nav|menu|head(?:er)?$|foot|side|aside|cookie|consent|notice|alert|banner|^ads?$|^advert|promo|sponsor|comment|repl(?:y|ies)$|discuss"
-    r"|share|social|relat|newsletter|subscri|login|search|bread|pag(?:er|ination)|widget|popup|modal|copyright|legal|toolbar"
+    r"\w*(?:navbar|navigation|menu|footer|sidebar|banner|comments?|newsletter|toolbar|breadcrumbs?|pagination)"
+    r"|nav|header|masthead|foot|aside|side|cookies?|consent|notices?|alerts?|ads?|adverts?|advertisements?|promos?|promotions?"
+    r"|sponsor|sponsors|sponsored|reply|replies|discussion|share|sharing|social|related|subscribe|subscription|login|signin|search|pager"
+    r"|widgets?|popup|modal|copyright|legal"
 )
-ARTICLE_WORDS = re.compile(r"^(?:article|content|post|entry|story|main|body|text|title)$")
+ARTICLE_WORDS = re.compile(r"article|content|post|entry|story|main|body|text|title|headline|footnotes?|references|sources")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -74,6 +78,7 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its runs of text as (element, text) in page order."""
     nodes, runs, pieces = [Node("html", -1, label=1)], [], []
     stack: list[tuple[str, int, int | None]] = [("html", 0, 1)]  # tag, nearest block, label
+    places: dict[str, list[int]] = {}  # where elements of each tag lie on the stack, so that deep pages take no longer
     links = at = 0
 
     def close_run() -> None:
@@ -91,7 +96,12 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         while len(stack) > to:
             if stack[-1][0] in BLOCKS:
                 close_run()
-            links -= stack.pop()[0] == "a"
+            closed = stack.pop()[0]
+            places[closed].pop()
+            links -= closed == "a"
+
+    def innermost(tags: Sequence[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
 
     for token in _TOKEN.finditer(page):
         text = page[at : token.start()]
@@ -107,18 +117,14 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag == "br":
             pieces.append(" ")
         elif token["end"]:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if open_at is not None:
+            if open_at := innermost([tag]):
                 pop(open_at)
         elif tag == "hr":
             close_run()
         elif tag not in VOID:
             closes, within = SIBLINGS.get(tag, (("p",), ("table", "button")) if tag in BLOCKS else ((), ()))
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in closes:
-                    pop(i)
-                if i >= len(stack) or stack[i][0] in within:
-                    break
+            if (closed_at := innermost(closes)) > innermost(within):
+                pop(closed_at)
             found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(token["attributes"])}
             label = int(found["data-main"]) if "data-main" in found else stack[-1][2]
             block = stack[-1][1]
@@ -127,6 +133,7 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
                 nodes.append(Node(tag, block, names, label))
                 block = len(nodes) - 1
+            places.setdefault(tag, []).append(len(stack))
             stack.append((tag, block, label))
             links += tag == "a"
     pieces.append(page[at:])
@@ -142,11 +149,16 @@ def _traits(nodes: list[Node]) -> None:
     for i in range(len(nodes) - 1, 0, -1):
         total[nodes[i].parent] += total[i]
         linked[nodes[i].parent] += linked[i]
+    near = ["nothing"] * len(nodes)
     for i, n in enumerate(nodes):
         words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n.names).lower())
         n.traits = ["any", f"tag {n.tag}", f"length {min(4, n.chars.bit_length() // 2)}", f"links {min(3, 4 * linked[i] // max(1, total[i]))}"]
         n.traits += ["sentence"] * n.ends + ["copyright"] * n.rights
-        n.traits += ["furniture name"] * any(FURNITURE_WORDS.search(w) for w in words) + ["article name"] * any(map(ARTICLE_WORDS.search, words))
+        furniture = n.tag in FURNITURE_TAGS or any(map(FURNITURE_WORDS.fullmatch, words))
+        article = n.tag in ("article", "main") or any(map(ARTICLE_WORDS.fullmatch, words))
+        # Many small items of a menu would outvote it, so each knows the nearest element that says what it is.
+        near[i] = near[n.parent] if furniture == article and i else "furniture" if furniture else "article" if article else "nothing"
+        n.traits += ["furniture"] * furniture + ["article"] * article + [f"within {near[i]}"]
 
 
 def _log_sum(a: float, b: float) -> float:

@@ -128,3 +128,49 @@ def test_only_hidden_elements_lose_their_text():
         "<math><mi>x</mi><annotation>\\x</annotation></math>": "x \\x",
     }.items():
         assert main_text.main_text(page.format(inside), weights, bonds) == f"{first}{text}\n\n{second}", inside
+
+
+def test_articles_in_layouts_that_training_never_saw():
+    """Names that only contain a word for furniture, link lists, notes and headlines belong to the article."""
+    weights, bonds = main_text.fit(labelled_pages())
+    story = ["The home side scored twice before the break.", "After it the guests came back, but it was too late."]
+    told = "".join(f"<p>{s}</p>" for s in story)
+    around = "<div class='topnavbar'><a href=/>Home</a> <a href=/n>News</a></div>{}<div class='pagefooter'>&copy; The paper. All rights reserved.</div>"
+    links = "<ul><li><a href=/1>League table of the season</a></li><li><a href=/2>Interview</a></li></ul>"
+    notes = "<p><a href=/g>See guide.</a></p><ol class='footnotes'><li>By our own count.</li><li>Since 1990.</li></ol>"
+    for page, expected in {
+        f"<div class='football-report'><h1>Late goals</h1>{told}</div>": ["Late goals", *story],
+        f"<div class='inside'>{told}</div>": story,
+        f"<section id='president'><h1>Late goals</h1>{told}</section>": ["Late goals", *story],
+        f"<article>{told}<h2>Sources</h2>{links}</article>": [*story, "Sources", "League table of the season", "Interview"],
+        f"<article>{told}{notes}</article>": [*story, "See guide.", "By our own count.", "Since 1990."],
+        f"<main><div class='headline'>Late goals</div>{told}</main>": ["Late goals", *story],
+        f"<div class='content'>{told}<div class='user-comments'><p>Great game, was there myself.</p></div></div>": story,
+    }.items():
+        assert main_text.main_text(around.format(page), weights, bonds) == "\n\n".join(expected), page
+
+
+def test_deep_pages_take_linear_time():
+    import time
+
+    weights, bonds = main_text.fit(labelled_pages(40), rounds=5)
+    start = time.process_time()
+    main_text.main_text("<div>" * 100_000 + "</i>" * 100_000 + "text", weights, bonds)
+    assert time.process_time() - start < 60
+
+
+def test_messages_give_the_probabilities_of_all_labellings():
+    """Marginals equal those from adding up every way to label a small tree."""
+    import itertools
+    import math
+
+    nodes = [main_text.Node("div", parent, traits=[f"t{i}"]) for i, parent in enumerate([-1, 0, 0, 1, 1, 2])]
+    weights, bonds = {f"t{i}": w for i, w in enumerate([0.3, -1.2, 0.7, 2.0, -0.4, 0.1])}, [0.6, -0.7, -0.2, 0.9]
+    mass = [[0.0, 0.0] for _ in nodes]
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        value = sum(weights[f"t{i}"] for i, label in enumerate(labels) if label)
+        value += sum(bonds[2 * labels[n.parent] + labels[i]] for i, n in enumerate(nodes) if i)
+        for i, label in enumerate(labels):
+            mass[i][label] += math.exp(value)
+    p, _ = main_text.marginals(nodes, weights, bonds)
+    assert all(abs(found - b / (a + b)) < 1e-9 for found, (a, b) in zip(p, mass, strict=True))
