@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from payback.llm import tables, textscan
 
-SEED_WORDS = 3
+SEED_WORDS, SPACING = 3, 3
 #: Least alignment score of a leak, as a share of the score of a perfect copy.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -144,7 +144,9 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list[int],
 
 
 def choose_seeds(docs: DataFrame, ids: list[int], words: textscan.Words) -> Items:
-    """The rarer half of each item's word runs, by how often their words occur in all documents.
+    """The rarer half of each item's word runs, and the rarest of every three along it, so that each part has a seed.
+
+    Rarity is how seldom the words occur in all documents.
 
     Counting words rather than whole runs keeps a passage that leaked very often from looking common.
     """
@@ -163,7 +165,9 @@ def choose_seeds(docs: DataFrame, ids: list[int], words: textscan.Words) -> Item
             continue
         at = words.offsets[i] + np.arange(n)
         rare = sum(rarity[at + k] for k in range(size))
-        chosen = np.flatnonzero(rare >= np.median(rare))
+        parts = np.arange(n) // SPACING
+        rarest = np.lexsort((-rare, parts))[np.flatnonzero(np.diff(parts, prepend=-1))]
+        chosen = np.union1d(np.flatnonzero(rare >= np.median(rare)), rarest)
         kept.append(runs[offsets[i] + chosen])
         owner.append(np.full(len(chosen), i))
         places.append(chosen)

@@ -44,7 +44,8 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
         .withColumn("_limit", cap / F.col("_w"))
         .withColumn("_level", (words - F.coalesce(F.sum(cap).over(before), F.lit(0.0))) / F.sum("_w").over(onwards))
         .withColumn("_capped", F.col("_limit") <= F.col("_level"))
-        .withColumn("_level", F.min_by(F.when(~F.col("_capped"), F.col("_level")), F.when(~F.col("_capped"), F.col("_limit"))).over(everywhere))
+        # Past the first source below its limit the level only falls, so the highest is the one they all share.
+        .withColumn("_level", F.max(F.when(~F.col("_capped"), F.col("_level"))).over(everywhere))
         .withColumn("target", F.when(F.col("_capped"), cap).otherwise(F.col("_w") * F.col("_level")))
         .drop("_w", "_limit", "_level", "_capped")
     )
@@ -60,6 +61,8 @@ def copy_thresholds(sized: DataFrame, targets: DataFrame, bits: int = BITS, leve
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     found = targets.select("key", "source_size", "target", whole.cast("int").alias("copies"))
     found = found.withColumn("_left", F.col("target") - F.col("copies") * F.col("source_size")).withColumn("_from", F.lit(0).cast("long"))
+    # Spark knows the size of a stored table, so it sends few sources to the documents rather than documents to their source.
+    found = tables.store(found, "mix-thresholds")
     for level in range(levels - 1, -1, -1):
         width = 1 << (bits * level)
         in_range = (F.col("ticket") >= F.col("_from")) & (F.col("ticket") < F.col("_from") + (width << bits))

@@ -178,6 +178,12 @@ def judge_quality(docs: DataFrame, min_posterior: float = MIN_POSTERIOR) -> Data
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= min_posterior))
 
 
+def good_documents(docs: DataFrame, min_posterior: float = MIN_POSTERIOR) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all columns as they were."""
+    judged = judge_quality(docs.select("text", F.struct("*").alias("document")), min_posterior)
+    return judged.where("kept").select("document.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The traits and the verdict on every document of ``documents``."""
     columns = ["doc_id", *TRAITS[:5], "base_failed", "kept", "posterior"]

@@ -161,11 +161,12 @@ def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Rows that repeat an id get the places of that id one each.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")).alias("_copy")
-    places = assign_shards(docs, shards).select(F.col("doc_id").alias("_id"), "shard", "slot")
-    places = places.select("*", F.row_number().over(Window.partitionBy("_id").orderBy("shard", "slot")).alias("_place"))
-    rows = docs.drop("shard", "slot").select("*", copy)
-    return rows.join(places, rows["doc_id"].eqNullSafe(places["_id"]) & (F.col("_copy") == F.col("_place"))).drop("_id", "_copy", "_place")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    places = assign_shards(docs, shards).select("doc_id", "shard", "slot")
+    places = places.select("*", F.row_number().over(Window.partitionBy("doc_id").orderBy("shard", "slot")).alias("copy"))
+    kept = docs.drop("shard", "slot").select("doc_id", F.struct("*").alias("document")).withColumn("copy", copy)
+    same = kept["doc_id"].eqNullSafe(places["doc_id"]) & (kept["copy"] == places["copy"])
+    return kept.join(places, same).select("document.*", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

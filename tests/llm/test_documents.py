@@ -103,6 +103,26 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and 9 in ids and 10 not in ids and 0 in ids and 1 in ids
 
 
+def test_columns_pass_the_whole_corpus_pipeline(spark, tmp_path):
+    """Columns named like an operator's own come out as they went in, also from documents that the mix repeats."""
+    names = ["_copy", "n_words", "kept", "posterior", "key", "copy", "document", "score", "ticket"]
+    rows = [(i, _text(i, 60 + i), "en", f"s{i % 3}", i, *(f"{name} {i}" for name in names)) for i in range(60)]
+    types = ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, lang string, source string, n_chars int, {types}")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = [(0, _text(500, 30)), (1, None)]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    got = [tuple(r)[:-2] for r in found.collect()]
+    assert set(got) <= set(rows) and len(got) > 60
+
+
+def test_mix_does_not_deal_documents_by_source(spark, docs):
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(key" not in plan
+
+
 def test_corpus_drops_copies_with_four_fifths_in_common(spark):
     words = _text(3, 300).split()
     edited = ["new" if i % 50 == 20 else w for i, w in enumerate(words)]
@@ -186,6 +206,17 @@ def test_rare_words_do_not_score_like_common_ones(spark, monkeypatch):
     assert found[2000].per_word < found[0].per_word - 3
 
 
+def test_mix_weighs_sources_by_five_two_and_one(spark):
+    """Large sources stay below their limit, so targets are in proportion to the weights in code-point order, null last."""
+    sizes = {"b": 900, "a": 900, "é": 900, None: 900}
+    rows = [(i, "w w", source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    names = {r[0]: r[2] for r in rows}
+    targets = {names[r.doc_id]: r.target for r in mixing.mix_sources(docs, share=0.5).collect()}
+    share = 0.5 * 7200 / 13
+    assert targets == pytest.approx({"a": 5 * share, "b": 2 * share, "é": share, None: 5 * share})
+
+
 def test_mix_reaches_its_targets(spark, nothing):
     rows = [(i, "w " * (1 + i % 9), ["a", "b", "c", None][min(3, i % 7)]) for i in range(4000)] + [(4000, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
