@@ -13,7 +13,7 @@ from payback.llm import decontamination, mixing, near_duplicates, quality, shard
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge_quality(docs).where("kept").select(*docs.columns)
+    return quality.good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
