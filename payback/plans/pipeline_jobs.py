@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payback import schemas
@@ -116,31 +117,44 @@ def model_monthly_build(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(qualified)
 
 
+#: Partitions of the refreshed table. A refresh rewrites those that hold a revised comparison.
+REFRESH_BUCKETS = 64
+
+
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("comparison_id"), F.lit(REFRESH_BUCKETS)).cast("int"))
+
+
+def _bucketed_results(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> DataFrame:
+    """Monthly results with their bucket. The grid is dealt by bucket, so each task writes few of them."""
+    inputs = _in_buckets(model.comparison_inputs(scenarios, fees))
+    return _in_buckets(model.monthly_results(model.monthly_wide(inputs, periods, keys=["bucket", "comparison_id"])))
+
+
+def _buckets(rows: DataFrame) -> set[int]:
+    return {r[0] for r in _in_buckets(rows.select("comparison_id")).select("bucket").distinct().collect()}
+
+
 def incremental_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply revisions and recompute only the comparisons they touch.
 
-    Starts from a full build of the monthly table; comparisons named by a
-    valid revision are recomputed on the merged scenarios and their old rows
-    replaced. The new table is staged first, so the job never overwrites a
-    table it is reading.
+    Starts from a full build of the monthly table. Comparisons named by a valid revision are recomputed on the merged
+    scenarios; only the buckets that hold one are read and written again.
     """
     scenarios, fees, periods = read_model_inputs(spark, folder)
     changes = read_table(spark, folder, "scenario_revisions")
     db = database(spark, REFRESH_DATABASE)
+    monthly = catalog.save_table(_bucketed_results(scenarios, fees, periods), db, "monthly_results", partition_by=["bucket"])
 
-    monthly = write_monthly_results(spark, model.monthly_results(model.build_wide(scenarios, fees, periods)), db)
-    merged = revisions.scenario_revision_upsert(scenarios, changes)
-    merged_table = catalog.create_table(spark, db, "scenarios_merged", schemas.SCENARIOS)
-    catalog.reload_table(merged, merged_table)
-
-    touched = revisions.touched_comparisons(changes)
-    recomputed = model.monthly_results(
-        model.build_wide(revisions.restrict(spark.table(merged_table), touched, keep=True), fees, periods)
-    )
-    kept = revisions.restrict(spark.table(monthly), touched, keep=False)
-    staged = write_monthly_results(spark, kept.unionByName(recomputed), db, "monthly_results_staged")
-    catalog.reload_table(spark.table(staged), monthly)
-    return spark.table(monthly)
+    merged = spark.table(catalog.save_table(revisions.scenario_revision_upsert(scenarios, changes), db, "scenarios_merged"))
+    touched = spark.table(catalog.save_table(revisions.touched_comparisons(changes), db, "touched_comparisons"))
+    buckets = _buckets(touched)
+    recomputed = _bucketed_results(revisions.restrict(merged, touched, keep=True), fees, periods)
+    stored = spark.table(monthly).where(F.col("bucket").isin(sorted(buckets)))
+    catalog.replace_partitions(revisions.restrict(stored, touched, keep=False).unionByName(recomputed), monthly)
+    for bucket in sorted(buckets - _buckets(merged)):  # all of its comparisons were removed
+        spark.sql(f"ALTER TABLE {monthly} DROP IF EXISTS PARTITION (bucket = {bucket})")
+    return spark.table(monthly).drop("bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -190,9 +204,8 @@ def scenario_table_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(tables["scenarios"])
 
 
-def model_views(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> dict[str, DataFrame]:
-    """The seven named model views over one set of inputs."""
-    wide = model.build_wide(scenarios, fees, periods)
+def model_views(scenarios: DataFrame, wide: DataFrame) -> dict[str, DataFrame]:
+    """The seven named model views over the scenarios and their monthly grid."""
     return {
         "v_params_monthly": model.params_monthly(scenarios),
         "v_monthly_benefits_step1": model.monthly_benefits(wide),
@@ -206,7 +219,10 @@ def model_views(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> di
 
 def publish_model_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven model views for SQL users and report their row counts."""
-    return catalog.publish_views(model_views(*read_model_inputs(spark, folder)))
+    scenarios, fees, periods = read_model_inputs(spark, folder)
+    # Six views read the grid, so it is built once and stored.
+    grid = catalog.save_table(model.build_wide(scenarios, fees, periods), database(spark, MODEL_DATABASE), "model_grid")
+    return catalog.publish_views(model_views(scenarios, spark.table(grid)))
 
 
 def stored_model_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,17 +291,7 @@ def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     catalog.export_csv(
         model.cumulative_net(grid), reports_db, "cumulative_net", ["comparison_id", "scenario_id", "month_index"]
     )
-    views = model_views(loaded["scenarios"], loaded["fees"], loaded["periods"])
-    views.update(
-        {
-            "v_monthly_benefits_step1": model.monthly_benefits(grid),
-            "v_monthly_costs": model.monthly_costs(grid),
-            "v_monthly_net": model.monthly_net(grid),
-            "v_annual_summary": model.annual_summary(grid),
-            "v_cumulative_net": model.cumulative_net(grid),
-            "v_break_even_hint": model.cumulative_advantage(grid),
-        }
-    )
+    views = model_views(loaded["scenarios"], grid)
     catalog.save_table(catalog.publish_views(views), db, "view_counts")
     return model.break_even(grid)
 
@@ -321,9 +327,8 @@ def scenario_csv_merged_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The validation report of all inputs, stored as a table."""
-    report = validation_jobs.validate_inputs(spark, folder)
-    _stored(spark, report, "validation_report")
-    return report
+    report = _stored(spark, validation_jobs.validate_inputs(spark, folder), "validation_report")
+    return report.orderBy("check_order", "table_name", "column_name", "value")
 
 
 # ---------------------------------------------------------------------------

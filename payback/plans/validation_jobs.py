@@ -48,10 +48,6 @@ def check_period_spine(spark: SparkSession, folder: str) -> DataFrame:
     return validate.check_period_spine(read_table(spark, folder, "periods"))
 
 
-def scenario_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_intake.scenario_csv_load(read_table(spark, folder, "scenario_csv"))
-
-
 def scenario_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return csv_intake.scenario_csv_rejects(read_table(spark, folder, "scenario_csv"))
 

@@ -9,6 +9,7 @@ an empty catalog, replaces the files of an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +47,32 @@ def create_table(spark: SparkSession, database: str, name: str, schema: T.Struct
     return qualified
 
 
-def save_table(df: DataFrame, database: str, name: str, file_format: str = "parquet", **options: str) -> str:
+def save_table(
+    df: DataFrame, database: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+) -> str:
     """Write ``df`` in place of the table ``name`` of an earlier run; returns its qualified name."""
     qualified = f"`{database}`.`{name}`"
     folder = table_folder(df.sparkSession, database, name)
-    df.write.format(file_format).options(path=folder, **options).mode("overwrite").saveAsTable(qualified)
+    writer = df.write.format(file_format).options(path=folder, **options).mode("overwrite").partitionBy(*partition_by)
+    writer.saveAsTable(qualified)
     return qualified
 
 
+def replace_partitions(df: DataFrame, qualified: str) -> None:
+    """Write ``df`` as the new contents of the partitions that it has rows for; the others are not touched.
+
+    ``df`` may read the table itself, since Spark moves the new files into place at the end.
+    """
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        reload_table(df, qualified)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def reload_table(df: DataFrame, qualified: str) -> None:
     """Replace the table's contents with ``df``; never appends."""
     table_columns = df.sparkSession.table(qualified).columns

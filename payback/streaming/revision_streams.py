@@ -6,13 +6,12 @@ can be stopped and restarted (or run as ``availableNow`` batches on a
 schedule) without losing or double-applying a revision.
 
 * :func:`start_scenario_revision_stream` keeps the latest valid revision of
-  every (comparison, arm) in the state store and logs each batch's changes;
-  :func:`merged_scenarios` applies them to the base table. Ordering is by
-  edit time, so a late arrival never undoes a later edit. Invalid revisions
-  go to a quarantine log.
+  every (comparison, arm) in the state store and applies each batch's changes to a
+  stored scenarios table by upsert and delete. Ordering is by edit time, so a late
+  arrival never undoes a later edit. Invalid revisions go to a quarantine log.
 * :func:`start_break_even_stream` also recomputes, per batch, the
-  break-even of the comparisons that batch touched and logs them, so
-  :func:`current_break_even` always reflects every revision seen.
+  break-even of the comparisons that batch touched, and puts the new rows in place of
+  the old ones in a stored break-even table.
 * :func:`start_revision_activity_stream` keeps per-revision facts (edit day,
   hour, source, delay) so daily and hourly activity reports count every
   revision once in the period of its edit, however late it arrived.
@@ -29,28 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payback import schemas
 from payback.operators import activity, model, revisions
-from payback.streaming.logs import append_batch, latest_per_key, read_log
+from payback.streaming.keyed_table import KeyedTable
+from payback.streaming.logs import append_batch, read_log, store_batch
 
 KEY = schemas.SCENARIO_KEY
 
-WINNER = T.StructType(
-    [
-        T.StructField("comparison_id", T.LongType()),
-        T.StructField("scenario_id", T.StringType()),
-        T.StructField(
-            "w",
-            T.StructType(
-                [
-                    T.StructField("revised_at", T.TimestampNTZType()),
-                    T.StructField("revision_id", T.LongType()),
-                    T.StructField("op", T.StringType()),
-                    *schemas.ASSUMPTION_FIELDS,
-                ]
-            ),
-        ),
-    ]
-)
-
 QUARANTINE = T.StructType(
     [
         T.StructField("revision_id", T.LongType()),
@@ -111,20 +93,38 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool)
     return writer.start()
 
 
+def scenarios_table(state: str) -> KeyedTable:
+    """The scenarios as of the last batch."""
+    return KeyedTable(os.path.join(state, "scenarios"), schemas.SCENARIOS, "comparison_id")
+
+
+def break_even_table(state: str) -> KeyedTable:
+    """The break-even of every comparison that has one, as of the last batch."""
+    return KeyedTable(os.path.join(state, "break_even"), BREAK_EVEN, "comparison_id")
+
+
+def _apply_winners(batch: DataFrame, batch_id: int, table: KeyedTable) -> None:
+    """Replace the rows of every changed key by its latest revision's values, or by none after a delete."""
+    latest = batch.select(*KEY, "w.op", *[F.col(f"w.{c}").alias(c) for c in schemas.ASSUMPTIONS])
+    table.apply(latest, latest.where(F.col("op") == F.lit(revisions.UPSERT)), batch_id + 1, on=KEY)
+
+
 def start_scenario_revision_stream(
-    spark: SparkSession, landing: str, state: str, available_now: bool = True, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, state: str, base: DataFrame, available_now: bool = True, files_per_trigger: int = 1
 ) -> list[StreamingQuery]:
-    """Start the merge stream and its quarantine stream; both resume from ``state``."""
+    """Start the merge stream and its quarantine stream; both resume from ``state``.
+
+    The first start creates the scenarios table from ``base``.
+    """
     stream = read_revision_stream(spark, landing, files_per_trigger)
-    winners_log = os.path.join(state, "winners")
-    quarantine_log = os.path.join(state, "quarantine")
-    merge = _start(
-        latest_valid(stream),
-        "update",
-        lambda batch, batch_id: append_batch(batch, batch_id, winners_log),
-        os.path.join(state, "checkpoints", "merge"),
-        available_now,
-    )
+    table = scenarios_table(state)
+    table.create(base)
+    changes_log, quarantine_log = (os.path.join(state, name) for name in ("changes", "quarantine"))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        _apply_winners(store_batch(batch, batch_id, changes_log), batch_id, table)
+
+    merge = _start(latest_valid(stream), "update", merge_batch, os.path.join(state, "checkpoints", "merge"), available_now)
     quarantine = _start(
         _quarantined(stream),
         "append",
@@ -135,18 +135,6 @@ def start_scenario_revision_stream(
     return [merge, quarantine]
 
 
-def current_winners(spark: SparkSession, state: str) -> DataFrame:
-    """Deciding revision per key from the merge log, flattened like ``revisions.latest_per_key``."""
-    log = read_log(spark, os.path.join(state, "winners"), WINNER)
-    latest = log.groupBy(*KEY).agg(F.max("w").alias("w"))
-    return latest.select(*KEY, "w.op", *[F.col(f"w.{c}").alias(c) for c in schemas.ASSUMPTIONS])
-
-
-def merged_scenarios(spark: SparkSession, base: DataFrame, state: str) -> DataFrame:
-    """The scenarios table with every revision the stream has seen applied."""
-    return revisions.apply_latest(base, current_winners(spark, state))
-
-
 def quarantined_revisions(spark: SparkSession, state: str) -> DataFrame:
     """Revisions the stream set aside, one row per revision."""
     return read_log(spark, os.path.join(state, "quarantine"), QUARANTINE).drop("batch_id").distinct()
@@ -164,36 +152,25 @@ def start_break_even_stream(
 ) -> StreamingQuery:
     """Keep a break-even table current as revisions arrive.
 
-    The initial table (break-even over the base scenarios) is logged as
-    batch -1. Each micro-batch then logs the changed winners and, for the
-    comparisons it touched, their new break-even row or a tombstone (null
-    month) when they no longer lead or no longer exist.
+    The first start builds it, and the scenarios table beside it, from ``base``. Each micro-batch then updates
+    both for the comparisons that it touches; one that no longer leads, or no longer exists, loses its row.
     """
-    winners_log = os.path.join(state, "winners")
-    break_even_log = os.path.join(state, "break_even")
-    initial = model.break_even(model.build_wide(base, fees, periods))
-    append_batch(initial.select(*BREAK_EVEN.fieldNames()), -1, break_even_log)
+    scenarios, leads = scenarios_table(state), break_even_table(state)
+    changes_log = os.path.join(state, "changes")
+    scenarios.create(base)
+    leads.create(model.break_even(model.build_wide(base, fees, periods)))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, winners_log)
-        touched = batch.select("comparison_id").distinct()
-        winners = revisions.restrict(current_winners(spark, state), touched, keep=True)
-        merged = revisions.apply_latest(revisions.restrict(base, touched, keep=True), winners)
-        result = model.break_even(model.build_wide(merged, fees, periods))
-        rows = touched.join(result, "comparison_id", "left").select(*BREAK_EVEN.fieldNames())
-        append_batch(rows, batch_id, break_even_log)
+        changes = store_batch(batch, batch_id, changes_log)
+        _apply_winners(changes, batch_id, scenarios)
+        touched = changes.select("comparison_id").distinct()
+        current = revisions.restrict(scenarios.read(spark, scenarios.touched_buckets(touched)), touched, keep=True)
+        leads.apply(touched, model.break_even(model.build_wide(current, fees, periods)), batch_id + 1)
 
     stream = read_revision_stream(spark, landing, files_per_trigger)
     return _start(latest_valid(stream), "update", refresh, os.path.join(state, "checkpoints", "break_even"), available_now)
 
 
-def current_break_even(spark: SparkSession, state: str) -> DataFrame:
-    """The break-even table as of the last processed batch."""
-    log = read_log(spark, os.path.join(state, "break_even"), BREAK_EVEN)
-    latest = latest_per_key(log, ["comparison_id"])
-    return latest.where(F.col("month_index").isNotNull()).select(*BREAK_EVEN.fieldNames())
-
-
 def start_revision_activity_stream(
     spark: SparkSession, landing: str, state: str, available_now: bool = True, files_per_trigger: int = 1
 ) -> StreamingQuery:

@@ -57,7 +57,7 @@ def test_stored_views_equal_the_operators(spark, data_root, tables):
         summary = pipeline_jobs.stored_model_views(spark, folder)
     scenarios, fees, periods = read_model_inputs(spark, folder)
     merged = revisions.scenario_revision_upsert(scenarios, read_table(spark, folder, "scenario_revisions"))
-    for name, expected in pipeline_jobs.model_views(merged, fees, periods).items():
+    for name, expected in pipeline_jobs.model_views(merged, model.build_wide(merged, fees, periods)).items():
         found = spark.table(f"payback_views.{name}")
         assert found.dtypes == expected.dtypes, name
         assert same(found, expected), name
@@ -77,6 +77,32 @@ def test_incremental_refresh_equals_full_rebuild(spark, folder):
     assert same(refreshed, model.monthly_results(model.build_wide(merged, fees, periods)))
 
 
+def test_refresh_rewrites_only_touched_buckets(spark, data_root, tmp_path):
+    """One revised and one removed comparison leave the files of other buckets as they were."""
+    folder = os.path.join(data_root, "sf0.001")
+    changes = read_table(spark, folder, "scenario_revisions")
+    keys = read_table(spark, folder, "scenarios").select("comparison_id").distinct().orderBy("comparison_id").limit(2).collect()
+    row = revisions.valid_revisions(changes).where("op = 'upsert'").withColumn("comparison_id", F.lit(keys[0][0]))
+    gone = [row.withColumns({"comparison_id": F.lit(keys[1][0]), "scenario_id": F.lit(arm), "op": F.lit("delete")}) for arm in ("sponsorship", "no_sponsorship")]
+    few = row.limit(1).unionByName(gone[0].limit(1)).unionByName(gone[1].limit(1))
+    for name in ("scenarios", "fees", "periods"):
+        read_table(spark, folder, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    few.write.parquet(str(tmp_path / "scenario_revisions.parquet"))
+    refreshed = pipeline_jobs.incremental_model_refresh(spark, str(tmp_path))
+    scenarios, fees, periods = read_model_inputs(spark, folder)
+    merged = revisions.scenario_revision_upsert(scenarios, few)
+    assert same(refreshed, model.monthly_results(model.build_wide(merged, fees, periods)))
+    location = catalog.export_location(spark, "payback_refresh.monthly_results").replace("file:", "")
+    times = {
+        int(b.partition("=")[2]): max(os.path.getmtime(os.path.join(location, b, f)) for f in os.listdir(os.path.join(location, b)))
+        for b in os.listdir(location)
+        if b.startswith("bucket=")
+    }
+    touched = pipeline_jobs._buckets(few)
+    assert max(t for b, t in times.items() if b not in touched) < min(times[b] for b in pipeline_jobs._buckets(row.limit(1)))
+    assert len(touched) <= 2 and len(times) > 10
+
+
 def test_end_to_end_equals_break_even_of_accepted_rows(spark, folder):
     result = pipeline_jobs.payback_end_to_end(spark, folder)
     _, fees, periods = read_model_inputs(spark, folder)

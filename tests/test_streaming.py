@@ -4,11 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payback.operators import activity, model, revisions
 from payback.sources.tables import read_model_inputs, read_table
 from payback.streaming import revision_streams
-
+from payback.streaming.keyed_table import KeyedTable
 
 CUT = "2026-07-01 00:00:00"
 
@@ -30,7 +31,10 @@ def runs(spark, data_root, tmp_path_factory):
     pattern = os.path.join(landing, "*")
     for run in range(2):
         land(changes, landing, run)
-        queries = revision_streams.start_scenario_revision_stream(spark, pattern, state)
+        if run:  # the second run goes on after a compaction
+            revision_streams.scenarios_table(state).compact(spark)
+            revision_streams.break_even_table(state + "-be").compact(spark)
+        queries = revision_streams.start_scenario_revision_stream(spark, pattern, state, scenarios)
         queries.append(revision_streams.start_break_even_stream(spark, pattern, state + "-be", scenarios, fees, periods))
         queries.append(revision_streams.start_revision_activity_stream(spark, pattern, state + "-activity"))
         for query in queries:
@@ -44,14 +48,14 @@ def same(a, b):
 
 def test_merge_stream_equals_batch_merge(spark, runs):
     scenarios, _, _, changes, state = runs
-    assert same(revision_streams.merged_scenarios(spark, scenarios, state), revisions.scenario_revision_upsert(scenarios, changes))
+    assert same(revision_streams.scenarios_table(state).read(spark), revisions.scenario_revision_upsert(scenarios, changes))
     assert same(revision_streams.quarantined_revisions(spark, state), revisions.revision_quarantine(changes))
 
 
 def test_break_even_stream_equals_batch(spark, runs):
     scenarios, fees, periods, changes, state = runs
     merged = revisions.scenario_revision_upsert(scenarios, changes)
-    assert same(revision_streams.current_break_even(spark, state + "-be"), model.break_even(model.build_wide(merged, fees, periods)))
+    assert same(revision_streams.break_even_table(state + "-be").read(spark), model.break_even(model.build_wide(merged, fees, periods)))
 
 
 def test_activity_stream_counts_every_revision_once(spark, runs):
@@ -65,8 +69,30 @@ def test_activity_stream_counts_every_revision_once(spark, runs):
 
 def test_restart_writes_nothing_new(spark, runs):
     scenarios, _, _, _, state = runs
-    before = revision_streams.merged_scenarios(spark, scenarios, state)
+    before = revision_streams.scenarios_table(state).read(spark)
     pattern = os.path.join(os.path.dirname(state), "landing", "*")
-    for query in revision_streams.start_scenario_revision_stream(spark, pattern, state):
+    for query in revision_streams.start_scenario_revision_stream(spark, pattern, state, scenarios):
         query.awaitTermination()
-    assert same(revision_streams.merged_scenarios(spark, scenarios, state), before)
+    assert same(revision_streams.scenarios_table(state).read(spark), before)
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "t"), T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())]), "k")
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "k bigint, v string")
+
+    table.create(rows([(k, "a") for k in range(100)]))
+    table.create(rows([(0, "ignored")]))
+    table.apply(rows([(3, None), (200, None)]), rows([(3, "b"), (3, "c"), (200, "d")]), 1)
+    table.apply(rows([(3, None)]), rows([(3, "a repeated batch")]), 1)
+    expected = sorted([(k, "a") for k in range(100) if k != 3] + [(3, "b"), (3, "c"), (200, "d")])
+    assert sorted(map(tuple, table.read(spark).collect())) == expected
+    attempt = next(os.scandir(tmp_path / "t" / "version=1")).path
+    assert len([name for name in os.listdir(attempt) if name.startswith("_bucket=")]) <= 2
+
+    table.compact(spark)
+    os.makedirs(tmp_path / "t" / "version=7" / "attempt=failed" / "_bucket=0")  # never completed
+    assert sorted(map(tuple, table.read(spark).collect())) == expected
+    table.apply(table.read(spark).select("k"), rows([]), 2)
+    assert table.read(spark).count() == 0
