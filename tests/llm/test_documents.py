@@ -190,6 +190,34 @@ def test_scores_prefer_ordered_text(spark):
     assert (found[151].log_likelihood, found[151].per_word, found[152].n_words) == (0.0, None, 0)
 
 
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "GROUP_WORDS", 3000)
+    dice = random.Random(5)
+    texts = [" ".join(dice.choice("abcdefgh") * dice.randint(1, 6) for _ in range(dice.randint(0, 200))) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id bigint, text string")
+    one, many = (sorted(map(tuple, lm_scoring.score_documents(docs.repartition(n)).collect()), key=str) for n in (1, 16))
+    assert [r[:2] for r in one] == [r[:2] for r in many] and len(one) == 301
+    assert [r[2] for r in one] == pytest.approx([r[2] for r in many], abs=1e-6)
+
+
+def test_probabilities_of_all_words_add_up_to_one_in_every_context(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 2000)
+    dice = random.Random(6)
+    texts = [" ".join(f"w{int(dice.paretovariate(0.7))}" for _ in range(100)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    vocabulary, rare = lm_scoring.count_words(docs)
+    weights = lm_scoring._unpack(lm_scoring.fit_network(docs, vocabulary), vocabulary.branches.shape[1])
+    leaves = np.append(vocabulary.leaves, len(vocabulary.branches) - 1)
+    within = np.append(np.exp(vocabulary.within), sum(np.exp(r.within) for r in rare.collect()))
+    branches, levels = vocabulary.branches[leaves], np.arange(vocabulary.branches.shape[1])
+    assert len(vocabulary.words) > 50 and rare.count() > 50
+    for leaf in (leaves[0], leaves[-1]):
+        context = lm_scoring._contexts(np.full(3, leaf), np.array([0, 3]), vocabulary.branches)[1:2]
+        _, log_p = lm_scoring._forward(weights, np.repeat(context, len(leaves), 0), vocabulary.prior[vocabulary.nodes[leaves]])
+        p = np.exp(log_p[np.arange(len(leaves))[:, None], levels, branches].sum(1))
+        assert (p * within).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_rare_words_do_not_score_like_common_ones(spark, monkeypatch):
     def hashes(words):
         return textscan.split_words(next(textscan.text_slices(pa.array([" ".join(words)]))), lower=True).hashes
