@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 LINE, RECORD_END = "\r\n", "\r\n\r\n"
 #: Payloads below this size are always written out.
 MIN_REVISIT_BYTES = 100
-#: Bounds the size of an archive, which one task reads as a whole.
-RECORDS_PER_FILE = 15_000
+#: Expected size of an archive before compression. One task reads an archive as a whole.
+ARCHIVE_BYTES = 64 << 20
+#: About the size of a capture's headers, request and metadata.
+_HEADER_BYTES = 1500
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD = (
     "type string, record_id string, concurrent_to string, refers_to string, url string, head string, "
@@ -37,9 +40,10 @@ def first_with_payload(captures: DataFrame, min_bytes: int = MIN_REVISIT_BYTES)
 
 
 def _record(kind: Column | str, record_id: Column, url: Column, fields: dict[str, Column], block: Column) -> Column:
-    """A record as text. Fields that are null are left out."""
+    """A record as text, dated with the time of writing. Fields that are null are left out."""
     kind = F.lit(kind) if isinstance(kind, str) else kind
-    named = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Target-URI": url, **fields}
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    named = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": now, "WARC-Target-URI": url, **fields}
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in named.items()]
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     return F.concat(F.concat_ws(LINE, F.lit("WARC/1.1"), *lines, length), F.lit(RECORD_END), block)
@@ -53,8 +57,11 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = MIN_REVISI
     """Write every capture to gzipped archives in ``folder``, which must not exist yet.
 
     ``captures`` has ``capture_id`` (sorts, and names the capture), ``url``, ``payload`` (text; null is empty), ``request`` (its
-    HTTP head) and ``metadata`` (lines of ``name: value``); the last two may be null.
+    HTTP head) and ``metadata`` (lines of ``name: value``); the last two may be null. Captures that share an id become records
+    that share one, of which :func:`assemble_captures` keeps one.
     """
+    n, size = captures.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("payload").cast("long")), F.lit(0))).first()
+    captures = captures.select("capture_id", "url", "payload", "request", "metadata")
     captures = captures.withColumn("payload", F.coalesce("payload", F.lit(""))).withColumn("digest", F.sha2("payload", 256))
     known = captures.join(first_with_payload(captures, min_bytes).hint("merge"), ["capture_id", "digest"], "left")
     revisit, url = F.col("first").isNotNull(), F.regexp_replace("url", r"[\x00-\x20]", "%20")
@@ -68,14 +75,23 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = MIN_REVISI
         F.when(revisit, "revisit").otherwise("response"),
         _id("response", "capture_id"),
         url,
-        {"WARC-Refers-To": _id("response", "first"), "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest")},
+        {
+            "WARC-Refers-To": _id("response", "first"),
+            "WARC-Profile": F.when(revisit, _SAME_PAYLOAD),
+            "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
+            "Content-Type": F.lit("application/http; msgtype=response"),
+        },
         F.concat(head, F.lit(RECORD_END), F.when(revisit, "").otherwise(F.col("payload"))),
     )
     to_response = {"WARC-Concurrent-To": _id("response", "capture_id")}
-    request = _record("request", _id("request", "capture_id"), url, to_response, F.concat("request", F.lit(RECORD_END)))
-    metadata = _record("metadata", _id("metadata", "capture_id"), url, to_response, F.col("metadata"))
+    as_request = to_response | {"Content-Type": F.lit("application/http; msgtype=request")}
+    request = _record("request", _id("request", "capture_id"), url, as_request, F.concat("request", F.lit(RECORD_END)))
+    as_fields = to_response | {"Content-Type": F.lit("application/warc-fields")}
+    metadata = _record("metadata", _id("metadata", "capture_id"), url, as_fields, F.col("metadata"))
     records = known.select(F.explode(F.array_compact(F.array(response, request, metadata))).alias("value"))
-    options = {"lineSep": RECORD_END, "compression": "gzip", "maxRecordsPerFile": RECORDS_PER_FILE}
+    # The join has dealt captures out by hash, so an archive of so many records has about the wanted size.
+    per_file = max(1, 3 * n * ARCHIVE_BYTES // (size + n * _HEADER_BYTES + 1))
+    options = {"lineSep": RECORD_END, "compression": "gzip", "maxRecordsPerFile": per_file}
     records.write.options(**options).text(folder)
 
 
@@ -133,15 +149,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response or revisit, with its request and metadata.
 
     Returns ``record_id``, ``url``, ``response`` (type, refers_to, head, payload, payload_bytes, payload_digest), ``request`` and
-    ``metadata``, which are null if no such record is concurrent to the response. A record that the archives hold
-    more than once counts once; of several concurrent records of one type the first by id is taken.
+    ``metadata``, which are null if no such record is concurrent to the response. Of several records with one id, or several
+    concurrent records of one type, one is taken: a response before a revisit, then the least digest or id. The archives are parsed once.
     """
     columns = ["type", "refers_to", "head", "payload", "payload_bytes", "payload_digest"]
-    pages = records.where(F.col("type").isin("response", "revisit")).dropDuplicates(["record_id"])
-
-    def concurrent(kind: str) -> DataFrame:
-        own = records.where((F.col("type") == kind) & F.col("concurrent_to").isNotNull())
-        return own.groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(F.struct("record_id", "head"))["head"].alias(kind))
-
-    whole = pages.join(concurrent("request"), "record_id", "left").join(concurrent("metadata"), "record_id", "left")
-    return whole.select("record_id", "url", F.struct(*columns).alias("response"), "request", "metadata")
+    is_page = F.col("type").isin("response", "revisit")
+    order = F.when(is_page, F.struct("type", "payload_digest"))
+
+    def concurrent(kind: str) -> Column:
+        own = (F.col("type") == kind) & F.col("concurrent_to").isNotNull()
+        return F.min_by("head", F.when(own, F.col("record_id"))).alias(kind)
+
+    capture = F.when(is_page, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("record_id")
+    pages = [F.min_by(c, order).alias(f"_{c}") for c in ["url", *columns]]
+    whole = records.groupBy(capture).agg(*pages, concurrent("request"), concurrent("metadata")).where("_type IS NOT NULL")
+    response = F.struct(*(F.col(f"_{c}").alias(c) for c in columns)).alias("response")
+    return whole.select("record_id", F.col("_url").alias("url"), response, "request", "metadata")

@@ -1,6 +1,10 @@
 """Operators on web pages. All pages and addresses are made up for the tests."""
 
+import gzip
 import hashlib
+import re
+
+from pyspark.sql import functions as F
 
 from payback.llm import main_text, tables, url_filter, warc
 from payback.llm.labelled_pages import labelled_pages
@@ -22,6 +26,26 @@ def test_archives_give_back_every_capture(spark, tmp_path):
         assert response.payload == ("" if i in (2, 3) else payload or "")
     assert found[3].response.refers_to == found[1].record_id
     assert found[4].request is None and found[5].request.startswith("GET /")
+    records = [r for f in (tmp_path / "archives").glob("*.gz") for r in warc._records(gzip.decompress(f.read_bytes()))]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r["warc-date"]) for r in records)
+    assert {r["warc-type"] for r in records if "warc-profile" in r} == {"revisit"}
+
+
+def test_archives_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 200_000)
+    made = F.concat(F.repeat(F.lit("long page "), 2000), F.col("id").cast("string"))
+    pages = spark.range(-30, 70).select(F.col("id").alias("capture_id"), F.lit("http://a/").alias("url"), made.alias("payload"))
+    pages = pages.unionByName(pages.where("capture_id < -20")).withColumns({"request": F.lit("GET / HTTP/1.1"), "metadata": F.lit("a: b")})
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    sizes = [len(gzip.decompress(f.read_bytes())) for f in (tmp_path / "archives").glob("*.gz")]
+    assert max(sizes) < 400_000
+    assert warc.assemble_captures(warc.read_records(spark, str(tmp_path / "archives"))).count() == 100
+
+
+def test_no_captures_give_no_records(spark, tmp_path):
+    none = spark.createDataFrame([], "capture_id bigint, url string, payload string, request string, metadata string, digest string, first int")
+    warc.write_archives(none, str(tmp_path / "archives"))
+    assert warc.assemble_captures(warc.read_records(spark, str(tmp_path / "archives"))).count() == 0
 
 
 def test_url_rules_and_aliases(spark):
