@@ -50,15 +50,14 @@ _LEAST = 1e-9
 class Vocabulary:
     """The common words, sorted by hash, with their leaves and log-probabilities there, and the tree.
 
-    ``branches`` holds the path to each leaf, ``nodes`` the nodes on it, and ``prior`` the log-probabilities of each node's
-    branches in the corpus. The last leaf holds the rare words.
+    ``branches`` holds the path to each leaf, and ``prior`` the log-probabilities in the corpus of all branches of the nodes on
+    it. The last leaf holds the rare words.
     """
 
     words: np.ndarray
     leaves: np.ndarray
     within: np.ndarray
     branches: np.ndarray
-    nodes: np.ndarray
     prior: np.ndarray
     total: int
 
@@ -93,21 +92,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
 
 
-def _tree(leaf_words: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Branches and nodes on the path to every leaf, and each node's log-probabilities, from the number of words by leaf."""
+def _tree(leaf_words: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """The path to every leaf and the log-probabilities at its nodes, from the number of words by leaf."""
     leaf = np.arange(BRANCHES**levels)
-    branches, nodes, prior, start = [], [], [], 0
+    branches, prior = [], []
     for level in range(levels):
-        above = BRANCHES**level  # nodes of this level, and one more for rare words below the first
+        above = BRANCHES**level  # nodes of this level; below the first, rare words have one more
         branches.append(np.append(leaf // BRANCHES ** (levels - level - 1) % BRANCHES, RARE))
-        nodes.append(start + np.append(leaf // BRANCHES ** (levels - level), above if level else 0))
-        start += above + (level > 0)
-        counts = np.zeros((start, BRANCHES + 1))
-        np.add.at(counts, (nodes[-1], branches[-1]), leaf_words)
-        prior.append(counts[sum(map(len, prior)) :])
-    counts = np.concatenate(prior)
-    share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.stack(branches, 1), np.stack(nodes, 1), np.log(np.maximum(share, _LEAST)).astype(np.float32)
+        nodes = np.append(leaf // BRANCHES ** (levels - level), above if level else 0)
+        counts = np.zeros((above + 1, BRANCHES + 1))
+        np.add.at(counts, (nodes, branches[-1]), leaf_words)
+        share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+        prior.append(np.log(np.maximum(share, _LEAST))[nodes])
+    return np.stack(branches, 1), np.concatenate(prior, 1).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
@@ -133,29 +130,42 @@ def count_words(docs: DataFrame) -> tuple[Vocabulary, DataFrame]:
 
 
 def _contexts(leaves: np.ndarray, offsets: np.ndarray, branches: np.ndarray) -> np.ndarray:
-    """For each word the input rows of its neighbours; places outside the text have rows of their own."""
-    n = len(leaves)
-    lengths = np.diff(offsets)
-    begin, end, at = np.repeat(offsets[:-1], lengths), np.repeat(offsets[1:], lengths), np.arange(n)
-    seen = np.full((n + 1, SEEN_LEVELS), OUTSIDE, np.int32)
-    seen[:n] = branches[leaves, :SEEN_LEVELS]
-    seen += np.arange(SEEN_LEVELS, dtype=np.int32) * (OUTSIDE + 1)
-    rows = np.empty((n, len(CONTEXT), SEEN_LEVELS), np.int32)
-    for k, shift in enumerate(CONTEXT):
-        inside = (at + shift >= begin) & (at + shift < end)
-        rows[:, k] = seen[np.where(inside, at + shift, n)] + k * SEEN_LEVELS * (OUTSIDE + 1)
-    return rows.reshape(n, -1)
+    """The input rows of each word's neighbours, one word a column; places outside the text have rows of their own."""
+    n, lengths = len(leaves), np.diff(offsets)
+    rows = np.empty((len(CONTEXT) * SEEN_LEVELS, n), np.int64)
+    for level in range(SEEN_LEVELS):
+        seen = branches[:, level].take(leaves)
+        for k, shift in enumerate(CONTEXT):
+            row = rows[k * SEEN_LEVELS + level]
+            if shift < 0:
+                row[-shift:] = seen[:shift]
+            else:
+                row[:-shift] = seen[shift:]
+            for j in range(abs(shift)):  # the words of each text that are too close to its edge
+                long = lengths > j
+                row[offsets[:-1][long] + j if shift < 0 else offsets[1:][long] - 1 - j] = OUTSIDE
+    rows += np.arange(len(rows))[:, None] * (OUTSIDE + 1)
+    return rows
 
 
 def _forward(weights: list[np.ndarray], rows: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and log-probabilities of the branches at each word's nodes, given those without context."""
-    hidden = weights[1] + weights[0][rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        hidden += weights[0][rows[:, k]]
-    hidden = np.tanh(hidden)
-    scores = (hidden @ weights[2]).reshape(prior.shape) + prior
-    scores -= scores.max(2, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(2, keepdims=True))
+    """Hidden values, and probabilities of all branches at each word's nodes, given their log-probabilities without context."""
+    hidden = weights[1] + weights[0].take(rows[0], 0)
+    for row in rows[1:]:
+        hidden += weights[0].take(row, 0)
+    hidden /= 1 + np.abs(hidden)
+    p = hidden @ weights[2]
+    np.clip(p, -60, 60, out=p)  # keeps the exponentials finite
+    p += prior
+    np.exp(p, out=p)
+    nodes = p.reshape(-1, BRANCHES + 1)
+    nodes /= (nodes @ np.ones(BRANCHES + 1, np.float32))[:, None]
+    return hidden, p
+
+
+def _taken(p: np.ndarray, branches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``p`` holds the branches that the words' paths take."""
+    return np.arange(len(p))[:, None], branches + np.arange(branches.shape[1]) * (BRANCHES + 1)
 
 
 def _shapes(levels: int) -> list[tuple[int, ...]]:
@@ -170,16 +180,14 @@ def _unpack(flat: np.ndarray, levels: int) -> list[np.ndarray]:
 
 def train_step(weights: list[np.ndarray], rows: np.ndarray, wanted: np.ndarray, prior: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the mean loss of some words, whose paths take the branches ``wanted``."""
-    hidden, log_p = _forward(weights, rows, prior)
-    error = np.exp(log_p)
-    n, levels = wanted.shape
-    error[np.arange(n)[:, None], np.arange(levels), wanted] -= 1
-    error = error.reshape(n, -1) * np.float32(rate / n)
-    back = (error @ weights[2].T) * (1 - hidden * hidden)
+    hidden, error = _forward(weights, rows, prior)
+    error[_taken(error, wanted)] -= 1
+    error *= np.float32(rate / len(wanted))
+    back = (error @ weights[2].T) * (1 - np.abs(hidden)) ** 2
     weights[2] -= hidden.T @ error
     weights[1] -= back.sum(0)
-    seen = np.zeros((n, len(weights[0])), np.float32)
-    seen[np.arange(n)[:, None], rows] = 1
+    seen = np.zeros((len(wanted), len(weights[0])), np.float32)
+    seen.reshape(-1)[rows + np.arange(len(wanted)) * len(weights[0])] = 1
     weights[0] -= seen.T @ back
 
 
@@ -190,23 +198,23 @@ def _train_group(start: np.ndarray, vocabulary: Vocabulary, columns: Iterator[pa
     """
     levels = vocabulary.branches.shape[1]
     weights, total = _unpack(start, levels), 0
-    rows, leaves = np.empty((0, len(CONTEXT) * SEEN_LEVELS), np.int32), np.empty(0, np.int64)
+    rows, leaves = np.empty((len(CONTEXT) * SEEN_LEVELS, 0), np.int64), np.empty(0, np.int64)
 
     def steps(stop: int) -> None:
         for at in range(0, stop, STEP_WORDS):
             part = leaves[at : min(at + STEP_WORDS, stop)]
-            prior = vocabulary.prior[vocabulary.nodes[part]]
-            train_step(weights, rows[at : at + len(part)], vocabulary.branches[part], prior, RATE)
+            prior = vocabulary.prior.take(part, 0)
+            train_step(weights, rows[:, at : at + len(part)], vocabulary.branches[part], prior, RATE)
 
     for column in columns:
         for texts in textscan.text_slices(column):
             words = textscan.split_words(texts, lower=True)
             found, _ = vocabulary.look_up(words.hashes)
-            rows = np.concatenate([rows, _contexts(found, words.offsets, vocabulary.branches)])
+            rows = np.concatenate([rows, _contexts(found, words.offsets, vocabulary.branches)], 1)
             leaves, total = np.concatenate([leaves, found]), total + len(found)
             whole = len(leaves) // STEP_WORDS * STEP_WORDS
             steps(whole)
-            rows, leaves = rows[whole:], leaves[whole:]
+            rows, leaves = rows[:, whole:], leaves[whole:]
     steps(len(leaves))
     return np.concatenate([w.reshape(-1) for w in weights]).astype(np.float64), total
 
@@ -265,18 +273,18 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     flat = fit_network(docs, vocabulary, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branches, levels = vocabulary.branches, np.arange(vocabulary.branches.shape[1])
-        weights = _unpack(flat, len(levels))
+        branches = vocabulary.branches
+        weights = _unpack(flat, branches.shape[1])
         for batch in batches:
             for texts in textscan.text_slices(batch.column("text")):
                 words = textscan.split_words(texts, lower=True)
                 offsets = words.offsets
                 leaves, found = vocabulary.look_up(words.hashes)
                 rows = _contexts(leaves, offsets, branches)
-                for at in range(0, len(rows), 4096):
-                    part = leaves[at : at + 4096]
-                    _, log_p = _forward(weights, rows[at : at + 4096], vocabulary.prior[vocabulary.nodes[part]])
-                    found[at : at + 4096] += log_p[np.arange(len(part))[:, None], levels, branches[part]].sum(1)
+                for at in range(0, len(leaves), 1024):
+                    part = leaves[at : at + 1024]
+                    _, p = _forward(weights, rows[:, at : at + 1024], vocabulary.prior.take(part, 0))
+                    found[at : at + 1024] += np.log(p[_taken(p, branches[part])]).sum(1)
                 total = np.concatenate([[0], np.cumsum(found)])
                 n, sums = np.diff(offsets), total[offsets[1:]] - total[offsets[:-1]]
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))

@@ -209,12 +209,11 @@ def test_probabilities_of_all_words_add_up_to_one_in_every_context(spark, monkey
     weights = lm_scoring._unpack(lm_scoring.fit_network(docs, vocabulary), vocabulary.branches.shape[1])
     leaves = np.append(vocabulary.leaves, len(vocabulary.branches) - 1)
     within = np.append(np.exp(vocabulary.within), sum(np.exp(r.within) for r in rare.collect()))
-    branches, levels = vocabulary.branches[leaves], np.arange(vocabulary.branches.shape[1])
     assert len(vocabulary.words) > 50 and rare.count() > 50
     for leaf in (leaves[0], leaves[-1]):
-        context = lm_scoring._contexts(np.full(3, leaf), np.array([0, 3]), vocabulary.branches)[1:2]
-        _, log_p = lm_scoring._forward(weights, np.repeat(context, len(leaves), 0), vocabulary.prior[vocabulary.nodes[leaves]])
-        p = np.exp(log_p[np.arange(len(leaves))[:, None], levels, branches].sum(1))
+        context = lm_scoring._contexts(np.full(3, leaf), np.array([0, 3]), vocabulary.branches)[:, 1:2]
+        _, p = lm_scoring._forward(weights, np.repeat(context, len(leaves), 1), vocabulary.prior[leaves])
+        p = p[lm_scoring._taken(p, vocabulary.branches[leaves])].prod(1)
         assert (p * within).sum() == pytest.approx(1, abs=1e-3)
 
 
