@@ -10,6 +10,7 @@ from payback.operators import activity, model, revisions
 from payback.sources.tables import read_model_inputs, read_table
 from payback.streaming import revision_streams
 from payback.streaming.keyed_table import KeyedTable
+from payback.streaming.logs import committed_attempts
 
 CUT = "2026-07-01 00:00:00"
 
@@ -76,6 +77,14 @@ def test_restart_writes_nothing_new(spark, runs):
     assert same(revision_streams.scenarios_table(state).read(spark), before)
 
 
+def test_waiting_files_share_a_batch(spark, data_root, tmp_path):
+    changes = read_table(spark, os.path.join(data_root, "sf0.001"), "scenario_revisions")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    changes.repartition(12).write.parquet(landing)
+    revision_streams.start_revision_activity_stream(spark, landing, state).awaitTermination()
+    assert len(committed_attempts(spark, os.path.join(state, "activity"), "batch_id")) == 1
+
+
 def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())]), "k")
 
