@@ -188,6 +188,28 @@ def _year_num(month: Column) -> Column:
     return (F.floor((month - F.lit(1)) / F.lit(12)) + F.lit(1)).cast("int")
 
 
+def monthly_charges() -> dict[str, Column]:
+    """What the sponsorship fees of a row cost each month, and in the first."""
+    return {
+        "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 18, 6),
+        "_recurring_u": _units(per_month(F.col("skills_charge_gbp")), 6),
+        "_one_off_c": _units(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 2),
+    }
+
+
+def monthly_terms() -> dict[str, Column]:
+    """The other amounts that are the same in every month of a comparison."""
+    return {
+        "_base": per_month(F.col("s_base_value_add_year1_gbp")).cast("double"),
+        "_growth_factor": (F.lit(1) + per_month(F.col("s_growth_rate_yearly"))).cast("double"),
+        "_loyalty": per_month(F.col("s_loyalty_saving_yearly_gbp")).cast("double"),
+        "_flat_benefit": as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2),
+        "_flat_c": _units(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 2),
+        "_hire_c": _units(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 2),
+        "_cycle": F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0)),
+    }
+
+
 def monthly_wide(
     inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KEY, dated_fees: DataFrame | None = None
 ) -> DataFrame:
@@ -222,28 +244,13 @@ def monthly_wide(
     # long arithmetic inside generated code; decimals are made only for the
     # columns a query selects.
     spread = inputs.repartitionByRange(grid_partitions(inputs.sparkSession), *keys)
-    charges = {
-        "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 18, 6),
-        "_recurring_u": _units(per_month(F.col("skills_charge_gbp")), 6),
-        "_one_off_c": _units(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 2),
-    }
     if dated_fees is None:
-        spread = spread.withColumns(charges)
-    per_comparison = spread.withColumns(
-        {
-            "_base": per_month(F.col("s_base_value_add_year1_gbp")).cast("double"),
-            "_growth_factor": (F.lit(1) + per_month(F.col("s_growth_rate_yearly"))).cast("double"),
-            "_loyalty": per_month(F.col("s_loyalty_saving_yearly_gbp")).cast("double"),
-            "_flat_benefit": as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2),
-            "_flat_c": _units(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 2),
-            "_hire_c": _units(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 2),
-            "_cycle": F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0)),
-        }
-    )
+        spread = spread.withColumns(monthly_charges())
+    per_comparison = spread.withColumns(monthly_terms())
     m = F.col("month_index")
     grid = per_comparison.crossJoin(periods.select("month_index", "period_start_date"))
     if dated_fees is not None:
-        grid = attach_fees(grid, dated_fees, ["month_index"]).withColumns(charges)
+        grid = attach_fees(grid, dated_fees, ["month_index"]).withColumns(monthly_charges())
 
     # Sponsored arm: compounding benefit in double precision, fees as costs.
     compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")

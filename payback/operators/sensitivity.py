@@ -1,9 +1,7 @@
 """What-if analyses: rerun the model with changed assumptions.
 
 Sweeps cross each comparison with a short list of parameter values and run
-the model once with the value as an extra key, so every variant of a
-comparison stays in the comparison's partition and the running-total window
-needs no new shuffle.
+the model once for each variant, which needs no shuffle.
 
 Threshold searches (the smallest growth rate, the largest fee multiplier at
 which a comparison still breaks even) use a k-ary bisection over the
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payback.functions.money import as_decimal, pence
-from payback.operators import model, reports
+from payback.operators import model, outcomes
 
 FEE_COLUMNS = list(model.FEE_COLUMNS.values())
 
@@ -40,8 +38,7 @@ def _with_values(inputs: DataFrame, name: str, values: Sequence, data_type: T.Da
 
 
 def _outcomes(inputs: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    wide = model.monthly_wide(inputs, periods, keys=keys)
-    return reports.per_comparison_outcome(wide, keys=keys)
+    return outcomes.outcomes(inputs, periods, keys)
 
 
 def _resolved(prefix: str) -> Column:
