@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payback import schemas
 from payback.functions.money import per_month
-from payback.operators import fees, model, reports
+from payback.operators import fees, model, outcomes
 
 DISCOUNT_RATES = (Decimal("0.000"), Decimal("0.035"), Decimal("0.100"))
 
@@ -133,8 +133,8 @@ def break_even_by_fee_version(scenarios: DataFrame, history: DataFrame, periods:
     schedule = model.fee_schedule(fee_versions(history), ["effective_from"])
     arms = model.resolve_arms(scenarios).crossJoin(history.select("effective_from").distinct())
     keys = [*model.KEY, "effective_from"]
-    wide = model.monthly_wide(model.attach_fees(arms, schedule, ["effective_from"]), periods, keys=keys)
-    return reports.per_comparison_outcome(wide, keys=keys).select(*keys, "break_even_month", "final_advantage")
+    inputs = model.attach_fees(arms, schedule, ["effective_from"])
+    return outcomes.outcomes(inputs, periods, keys).select(*keys, "break_even_month", "final_advantage")
 
 
 @dataclass(frozen=True)
