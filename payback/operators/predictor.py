@@ -21,7 +21,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payback.operators import model, reports
+from payback.operators import model, outcomes
 
 NUMERIC_FEATURES = [
     "s_base_value_add_year1_gbp",
@@ -53,7 +53,7 @@ def _features(inputs: DataFrame) -> DataFrame:
 def labelled_comparisons(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per comparison: features, the model's outcome, and the held-out flag."""
     inputs = model.comparison_inputs(scenarios, fees)
-    outcome = reports.per_comparison_outcome(model.monthly_wide(inputs, periods))
+    outcome = outcomes.outcomes(inputs, periods, model.KEY)
     rows = _features(inputs).join(outcome.select("comparison_id", "break_even_month"), "comparison_id", "left")
     holdout = F.pmod(F.xxhash64("comparison_id"), F.lit(100)) < F.lit(HOLDOUT_PERCENT)
     return rows.withColumns(
