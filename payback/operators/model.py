@@ -25,6 +25,7 @@ report an aggregate on the same partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,9 +76,8 @@ def resolve_arms(scenarios: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     make the comparison exist. Identical repeated rows count once. An arm with
     no row, or with rows that differ in any assumption, has all values null.
 
-    Identity of an arm's rows is decided per column from count, min and max:
-    the rows agree on a column when it is null in all of them, or non-null in
-    all of them with min equal to max. Those aggregates merge map-side, so a
+    An arm's rows agree when the smallest equals the largest, compared over all
+    assumptions with nulls as equal. Those aggregates merge map-side, so a
     comparison holding a large share of the rows is reduced before the shuffle
     and never gathered into one task.
 
@@ -89,33 +89,21 @@ def resolve_arms(scenarios: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     aggregates: list[Column] = []
     for label, prefix in ARM_PREFIX.items():
         in_arm = F.col("scenario_id") == F.lit(label)
-        aggregates.append(F.count(F.when(in_arm, F.lit(1))).alias(f"{prefix}rows"))
-        for name in schemas.ASSUMPTIONS:
-            value = F.when(in_arm, F.col(name))
-            aggregates += [
-                F.count(value).alias(f"{prefix}{name}__filled"),
-                F.min(value).alias(f"{prefix}{name}__min"),
-                F.max(value).alias(f"{prefix}{name}__max"),
-            ]
+        values = F.when(in_arm, F.struct(*schemas.ASSUMPTIONS))
+        aggregates += [
+            F.count(values).alias(f"{prefix}rows"),
+            F.min(values).alias(f"{prefix}low"),
+            F.max(values).alias(f"{prefix}high"),
+        ]
     summary = scenarios.groupBy(*keys).agg(*aggregates)
 
-    agreement: dict[str, Column] = {}
-    for prefix in ARM_PREFIX.values():
-        rows = F.col(f"{prefix}rows")
-        agree = F.lit(True)
-        for name in schemas.ASSUMPTIONS:
-            filled = F.col(f"{prefix}{name}__filled")
-            same = (filled == 0) | ((filled == rows) & (F.col(f"{prefix}{name}__min") == F.col(f"{prefix}{name}__max")))
-            agree = agree & same
-        agreement[f"{prefix}agree"] = agree
-    summary = summary.withColumns(agreement)
-
     columns: list[Column] = [F.col(k) for k in keys]
     for prefix in ARM_PREFIX.values():
+        agree = F.col(f"{prefix}low").eqNullSafe(F.col(f"{prefix}high"))
         for name in schemas.ASSUMPTIONS:
-            columns.append(F.when(F.col(f"{prefix}agree"), F.col(f"{prefix}{name}__min")).alias(f"{prefix}{name}"))
+            columns.append(F.when(agree, F.col(f"{prefix}low.{name}")).alias(f"{prefix}{name}"))
         columns.append(F.col(f"{prefix}rows"))
-        columns.append((F.col(f"{prefix}agree") & (F.col(f"{prefix}rows") > F.lit(0))).alias(f"{prefix}resolved"))
+        columns.append((agree & (F.col(f"{prefix}rows") > F.lit(0))).alias(f"{prefix}resolved"))
     return summary.select(*columns)
 
 
@@ -175,13 +163,20 @@ def comparison_inputs(scenarios: DataFrame, fees: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def grid_partitions(spark) -> int:
-    """Partitions for the monthly grid: the session's shuffle partition setting.
+#: Bytes of input files whose months one task works through. A megabyte holds some hundred thousand scenario rows.
+GRID_TASK_BYTES = 1 << 19
+
+
+def grid_partitions(inputs: DataFrame) -> int:
+    """Partitions for the monthly grid: the session's shuffle partitions, or more if the input files are large.
 
-    Size ``spark.sql.shuffle.partitions`` for the expanded grid (comparisons
-    times periods), not for the scenario table.
+    The months of a task then fit its memory, so the running totals are sorted without spilling.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = inputs.sparkSession
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(file) for file in inputs.inputFiles()]
+    size = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // GRID_TASK_BYTES)
 
 
 def _year_num(month: Column) -> Column:
@@ -231,8 +226,10 @@ def monthly_wide(
     from plans that never read a running total.
     """
     # Everything that is constant within a comparison is computed once per
-    # comparison, before the calendar multiplies the rows. The per-comparison
-    # rows are first range-partitioned on the key into an explicit number of
+    # comparison, before the calendar multiplies the rows. It must lie below
+    # the shuffle: generated code evaluates a column where it is first used,
+    # which above the shuffle is inside the loop over the months. The
+    # per-comparison rows are range-partitioned on the key into an explicit number of
     # partitions: adaptive execution would otherwise coalesce the small
     # aggregate shuffle into a few tasks and leave the calendar expansion,
     # many times larger, to them. Range partitions hold equal numbers of
@@ -243,14 +240,12 @@ def monthly_wide(
     # (cost) and pence (benefit, net, running totals), so the hot loop is
     # long arithmetic inside generated code; decimals are made only for the
     # columns a query selects.
-    spread = inputs.repartitionByRange(grid_partitions(inputs.sparkSession), *keys)
-    if dated_fees is None:
-        spread = spread.withColumns(monthly_charges())
-    per_comparison = spread.withColumns(monthly_terms())
+    terms = monthly_terms() if dated_fees is not None else monthly_charges() | monthly_terms()
+    per_comparison = inputs.withColumns(terms).repartitionByRange(grid_partitions(inputs), *keys)
     m = F.col("month_index")
     grid = per_comparison.crossJoin(periods.select("month_index", "period_start_date"))
     if dated_fees is not None:
-        grid = attach_fees(grid, dated_fees, ["month_index"]).withColumns(monthly_charges())
+        grid = attach_fees(grid, dated_fees.withColumns(monthly_charges()), ["month_index"])
 
     # Sponsored arm: compounding benefit in double precision, fees as costs.
     compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")
@@ -333,7 +328,8 @@ def _in_range(units: Column) -> Column:
 
 def from_units(units: Column, scale: int) -> Column:
     """A whole number of 10^-scale units as decimal(18, scale)."""
-    return (_in_range(units).cast(T.DecimalType(18, 0)) / F.lit(10**scale)).cast(T.DecimalType(18, scale))
+    # A product is exact and, unlike a quotient, needs no long division for every row.
+    return (_in_range(units).cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(18, scale))
 
 
 def net_total(arm: str, months: Column | None = None) -> Column:

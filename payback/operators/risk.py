@@ -89,7 +89,7 @@ def payback_risk(
     months = sorted(r[0] for r in periods.select("month_index").collect())  # the calendar is a small dimension
     factors = even_factors(samples, len(_UNCERTAIN), spread)
     inputs = model.comparison_inputs(scenarios, fees)
-    spreadout = inputs.repartitionByRange(model.grid_partitions(inputs.sparkSession), "comparison_id")
+    spreadout = inputs.repartitionByRange(model.grid_partitions(inputs), "comparison_id")
     numbers: list[Column] = [F.col(name).cast("double").alias(name) for name in (*_UNCERTAIN, *_CERTAIN)]
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
