@@ -186,7 +186,6 @@ def _year_num(month: Column) -> Column:
 def monthly_charges() -> dict[str, Column]:
     """What the sponsorship fees of a row cost each month, and in the first."""
     return {
-        "_recurring": as_decimal(per_month(F.col("skills_charge_gbp")), 18, 6),
         "_recurring_u": _units(per_month(F.col("skills_charge_gbp")), 6),
         "_one_off_c": _units(F.col("licence_fee_gbp") + F.col("visa_cost_gbp"), 2),
     }
@@ -198,7 +197,6 @@ def monthly_terms() -> dict[str, Column]:
         "_base": per_month(F.col("s_base_value_add_year1_gbp")).cast("double"),
         "_growth_factor": (F.lit(1) + per_month(F.col("s_growth_rate_yearly"))).cast("double"),
         "_loyalty": per_month(F.col("s_loyalty_saving_yearly_gbp")).cast("double"),
-        "_flat_benefit": as_decimal(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 18, 2),
         "_flat_c": _units(pence(per_month(F.col("n_base_value_add_year1_gbp"))), 2),
         "_hire_c": _units(F.col("n_recruitment_cost_per_hire_gbp") + F.col("n_training_cost_per_hire_gbp"), 2),
         "_cycle": F.nullif(F.abs(F.col("n_rehire_cycle_months").cast("long")), F.lit(0)),
@@ -265,8 +263,6 @@ def monthly_wide(
         "licence_fee_gbp",
         "skills_charge_gbp",
         "visa_cost_gbp",
-        "_recurring",
-        "_flat_benefit",
         compound.alias("_compound"),
         F.col("_recurring_u").alias("s_cost_recurring_u"),
         s_one_off_u.cast("long").alias("s_cost_one_off_u"),
@@ -291,14 +287,39 @@ def monthly_wide(
             "n_cum_net_c": F.sum("n_net_c").over(running),
         }
     )
+    return with_amounts(series.drop("_compound"))
+
+
+#: The columns from which :func:`with_amounts` makes all others of the grid that the monthly and yearly series need.
+STORED_COLUMNS = (
+    *KEY,
+    "month_index",
+    "period_start_date",
+    "year_num",
+    "s_cost_recurring_u",
+    "s_cost_one_off_u",
+    "s_cost_u",
+    "n_benefit_c",
+    "n_cost_c",
+    "s_benefit_c",
+    "s_beyond",
+    "s_net_c",
+    "n_net_c",
+    "s_cum_net_c",
+    "n_cum_net_c",
+)
+
+
+def with_amounts(series: DataFrame) -> DataFrame:
+    """Add the lead, and each whole number of pence or micro-pounds as a decimal amount in pounds."""
     series = series.withColumn("lead_c", F.col("s_cum_net_c") - F.col("n_cum_net_c"))
     return series.withColumns(
         {
             "s_benefit_gbp": from_units(F.col("s_benefit_c"), 2),
-            "s_cost_recurring_gbp": F.col("_recurring"),
+            "s_cost_recurring_gbp": from_units(F.col("s_cost_recurring_u"), 6),
             "s_cost_one_off_gbp": from_units(F.col("s_cost_one_off_u"), 6),
             "s_cost_gbp": from_units(F.col("s_cost_u"), 6),
-            "n_benefit_gbp": F.col("_flat_benefit"),
+            "n_benefit_gbp": from_units(F.col("n_benefit_c"), 2),
             "n_cost_gbp": from_units(F.col("n_cost_c") * F.lit(10_000), 6),
             "s_net_gbp": from_units(F.col("s_net_c"), 2),
             "n_net_gbp": from_units(F.col("n_net_c"), 2),
@@ -306,7 +327,7 @@ def monthly_wide(
             "n_cum_net_gbp": from_units(F.col("n_cum_net_c"), 2),
             "sponsorship_minus_no": from_units(F.col("lead_c"), 2),
         }
-    ).drop("_recurring", "_flat_benefit", "_compound")
+    )
 
 
 # Doubles below 2^40 micro-pounds (about a million pounds) carry at least
@@ -329,7 +350,7 @@ def _in_range(units: Column) -> Column:
 def from_units(units: Column, scale: int) -> Column:
     """A whole number of 10^-scale units as decimal(18, scale)."""
     # A product is exact and, unlike a quotient, needs no long division for every row.
-    return (_in_range(units).cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(18, scale))
+    return (units.try_cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(18, scale))
 
 
 def net_total(arm: str, months: Column | None = None) -> Column:
@@ -366,7 +387,7 @@ def pence_of_double(name: str) -> Column:
     micros = whole + F.when(fraction > F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
     pence_magnitude = F.floor((micros + F.lit(5_000)) / F.lit(10_000))
     fast = (F.signum(value) * pence_magnitude).cast("long")
-    exact = _in_range((pence_from_double(value) * F.lit(100)).try_cast("long"))
+    exact = (pence_from_double(value) * F.lit(100)).try_cast(T.DecimalType(18, 0)).cast("long")
     clear = (scaled < F.lit(_FAST_LIMIT)) & (F.abs(fraction - F.lit(0.5)) > F.lit(_TIE_MARGIN))
     return F.when(value.isNull(), F.lit(None).cast("long")).when(clear, fast).otherwise(exact)
 

@@ -217,12 +217,17 @@ def model_views(scenarios: DataFrame, wide: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _stored_grid(wide: DataFrame, db: str) -> DataFrame:
+    """The monthly grid, stored once for all that read it. Only its whole numbers are written; amounts derive from them."""
+    return model.with_amounts(wide.sparkSession.table(catalog.save_table(wide.select(*model.STORED_COLUMNS), db, "model_grid")))
+
+
 def publish_model_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven model views for SQL users and report their row counts."""
     scenarios, fees, periods = read_model_inputs(spark, folder)
     # Six views read the grid, so it is built once and stored.
-    grid = catalog.save_table(model.build_wide(scenarios, fees, periods), database(spark, MODEL_DATABASE), "model_grid")
-    return catalog.publish_views(model_views(scenarios, spark.table(grid)))
+    grid = _stored_grid(model.build_wide(scenarios, fees, periods), database(spark, MODEL_DATABASE))
+    return catalog.publish_views(model_views(scenarios, grid))
 
 
 def stored_model_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,9 +289,7 @@ def payback_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     report = validate.validate_inputs(loaded, csv_intake.check_type_fit(intake))
     catalog.save_table(report, db, "validation_report")
 
-    wide = model.build_wide(loaded["scenarios"], loaded["fees"], loaded["periods"])
-    catalog.save_table(wide, db, "model_grid")
-    grid = spark.table(f"`{db}`.`model_grid`")
+    grid = _stored_grid(model.build_wide(loaded["scenarios"], loaded["fees"], loaded["periods"]), db)
     catalog.export_csv(model.annual_summary(grid), reports_db, "annual_summary", ["comparison_id", "scenario_id", "year_num"])
     catalog.export_csv(
         model.cumulative_net(grid), reports_db, "cumulative_net", ["comparison_id", "scenario_id", "month_index"]

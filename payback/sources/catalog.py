@@ -23,6 +23,9 @@ MODEL_INPUTS = {"scenarios": schemas.SCENARIOS, "fees": schemas.FEES, "periods":
 #: Blanks around text stay, and a quote within text is doubled.
 PLAIN_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
+#: Amounts of money compress far better with this than with Spark's default.
+COMPRESSION = "zstd"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -43,7 +46,7 @@ def create_table(spark: SparkSession, database: str, name: str, schema: T.Struct
     """Create a typed Parquet table if it does not exist; returns its qualified name."""
     qualified = f"`{database}`.`{name}`"
     folder = table_folder(spark, database, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION '{folder}'")
     return qualified
 
 
@@ -53,6 +56,8 @@ def save_table(
     """Write ``df`` in place of the table ``name`` of an earlier run; returns its qualified name."""
     qualified = f"`{database}`.`{name}`"
     folder = table_folder(df.sparkSession, database, name)
+    if file_format == "parquet":
+        options = {"compression": COMPRESSION} | options
     writer = df.write.format(file_format).options(path=folder, **options).mode("overwrite").partitionBy(*partition_by)
     writer.saveAsTable(qualified)
     return qualified

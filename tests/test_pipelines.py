@@ -142,3 +142,10 @@ def test_intake_jobs_store_what_they_return(spark, folder):
     assert same(merged, revisions.merge_intake(scenarios, csv_intake.scenario_csv_load(intake)))
     assert same(spark.table("payback_intake.validation_report"), report)
     assert same(upserted, revisions.scenario_revision_upsert(scenarios, read_table(spark, folder, "scenario_revisions")))
+
+
+def test_stored_grid_holds_each_amount_once(spark, data_root):
+    pipeline_jobs.publish_model_views(spark, os.path.join(data_root, "sf0.001"))
+    stored = spark.table(f"`{pipeline_jobs.MODEL_DATABASE}`.`model_grid`")
+    assert not [c for c in stored.columns if c.endswith("_gbp")]
+    assert {"s_cum_net_c", "n_cum_net_c"} <= set(stored.columns)
