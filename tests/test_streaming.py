@@ -105,3 +105,15 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     assert sorted(map(tuple, table.read(spark).collect())) == expected
     table.apply(table.read(spark).select("k"), rows([]), 2)
     assert table.read(spark).count() == 0
+
+
+def test_state_has_few_parts_whatever_the_session_shuffles_into(spark, data_root, tmp_path):
+    session = spark.newSession()
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(5 * cores))
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    read_table(session, os.path.join(data_root, "sf0.001"), "scenario_revisions").limit(50).write.parquet(landing)
+    revision_streams.start_revision_activity_stream(session, landing, state).awaitTermination()
+    parts = [name for name in os.listdir(os.path.join(state, "checkpoints", "activity", "state", "0")) if name.isdigit()]
+    assert len(parts) == revision_streams.STATE_PARTS_PER_CORE * cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
