@@ -25,7 +25,10 @@ def discounted_payback(wide: DataFrame, rates: Sequence[Decimal] = DISCOUNT_RATE
     beyond the money range makes the arm's value unknown from then on. All rates share one pass over the grid.
     """
     running = Window.partitionBy(*model.KEY).orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = wide.select(*model.KEY, "month_index", "s_net_c", "n_net_c", "s_beyond")
+    # The window stands before the discounting, which makes two methods of the generated code. As one, they pass the size
+    # up to which Java compiles a method, and every row is then interpreted.
+    known = ~F.max("s_beyond").over(running)
+    values = wide.select(*model.KEY, "month_index", "s_net_c", "n_net_c", known.alias("known"))
     for k, rate in enumerate(rates):
         factor = F.pow(F.lit(1 + float(rate) / 12), (F.col("month_index") - 1).cast("double"))
         for arm in ("s", "n"):
@@ -35,8 +38,7 @@ def discounted_payback(wide: DataFrame, rates: Sequence[Decimal] = DISCOUNT_RATE
                 values = values.withColumn(name, model.pence_of_double(name))
             else:
                 values = values.withColumn(name, F.col(f"{arm}_net_c"))
-    known = ~F.max("s_beyond").over(running)
-    totals = {f"s_{k}": F.when(known, F.try_sum(f"s_{k}").over(running)) for k in range(len(rates))}
+    totals = {f"s_{k}": F.when(F.col("known"), F.try_sum(f"s_{k}").over(running)) for k in range(len(rates))}
     totals |= {f"n_{k}": F.try_sum(f"n_{k}").over(running) for k in range(len(rates))}
     values = values.withColumns(totals)
 

@@ -3,6 +3,7 @@
 import collections
 import datetime
 import os
+import re
 from decimal import ROUND_HALF_UP
 from decimal import Decimal as D
 
@@ -124,3 +125,13 @@ def test_a_constant_history_gives_the_undated_model(spark, data_root):
     headline = reports.headline_kpis(model.build_wide(scenarios, fees, periods))
     columns = ["comparison_id", "break_even_month", "break_even_advantage"]
     assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, headline.select(columns).collect()))
+
+
+def test_generated_code_of_discounting_is_compiled(spark):
+    """Java only interprets methods of more than 8,000 bytes, which makes every row several times slower."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan has no generated code before it runs
+    plan = valuation.discounted_payback(model.build_wide(*frames(session)))._jdf.queryExecution()
+    code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8_000
