@@ -6,7 +6,7 @@ The months of a comparison are worked through as arrays, with the same amounts a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from payback.operators import model
 
 TERMS = ("_base", "_growth_factor", "_loyalty", "_flat_c", "_hire_c", "_cycle", "_recurring_u", "_one_off_c")
-_ROWS = 1_024  # comparisons whose months are held at once
+_ROWS = 256  # comparisons whose months are worked through at once, so few that they stay in a core's cache
 _MONEY = 10**18
 _FAST = float(2**40)
 _MARGIN = 1e-3
@@ -41,13 +41,15 @@ def pence_of_doubles(values: np.ndarray) -> Known:
     """Pence of each amount. Digits are looked at only where binary noise could change the result."""
     scaled = np.abs(values * 1e6)
     small = scaled < _FAST
-    scaled = np.where(small, scaled, 0)
+    if not small.all():
+        scaled = np.where(small, scaled, 0)
     whole = np.floor(scaled)
     fraction = scaled - whole
-    down, up = np.floor((whole + 5_000) / 10_000), np.floor((whole + 5_001) / 10_000)
-    pence = (np.sign(np.where(small, values, 0)) * np.where(fraction > 0.5, up, down)).astype(np.int64)
+    pence = np.copysign(np.floor((whole + (fraction > 0.5) + 5_000) / 10_000), values).astype(np.int64)
     known = np.ones(values.shape, bool)
-    for at in zip(*np.nonzero(~small | ((down != up) & (np.abs(fraction - 0.5) <= _MARGIN))), strict=True):
+    close = np.abs(fraction - 0.5) <= _MARGIN
+    close[close] = whole[close] % 10_000 == 4_999  # only there a micro-pound decides a penny
+    for at in zip(*np.nonzero(~small | close), strict=True):
         exact = _exact_pence(values[at])
         pence[at], known[at] = exact or 0, exact is not None
     return pence, known
@@ -63,10 +65,12 @@ def monthly_leads(terms: dict[str, Known], months: np.ndarray) -> Known:
         benefit, in_range = pence_of_doubles(base * factor ** (months - 1.0) + loyalty)
     given = b & g & s
     beyond = np.logical_or.accumulate(given & ~in_range, axis=1)
-    cost = recurring + np.where(first, one_off * 10_000, 0)
-    whole, rest = benefit - cost // 10_000, cost % 10_000
-    sponsored = whole - ((rest > 5_000) | ((rest == 5_000) & (whole <= 0)))
-    hires = c & ((months - 1) % np.where(c, cycle, 1) == 0)
+    # A comparison has two costs: the first month's and the others'. Only whole pence and what remains differ by month.
+    costs = recurring + one_off * 10_000, recurring
+    whole = benefit - np.where(first, *(cost // 10_000 for cost in costs))
+    more, half = (np.where(first, *(test(cost % 10_000, 5_000) for cost in costs)) for test in (np.greater, np.equal))
+    sponsored = whole - (more | (half & (whole <= 0)))
+    hires = c & ((months - 1).astype(np.int32) % np.where(c, np.minimum(cycle, 2**31 - 1), 1).astype(np.int32) == 0)
     baseline = flat - np.where(hires, hire, 0)
 
     totals, seen = [], []
@@ -98,6 +102,31 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, _ROWS)
 
 
+def smallest_paying_index(
+    inputs: DataFrame, periods: DataFrame, names: Sequence[str], vary: Callable[[dict[str, Known], np.ndarray], dict[str, Known]], size: int
+) -> DataFrame:
+    """Per comparison, the smallest ``index`` below ``size`` whose variant breaks even; null if none does.
+
+    ``names`` are the columns of ``inputs`` that ``vary(values, index)`` needs to make the :data:`TERMS` of each
+    comparison's variant. Breaking even must not depend on the index in any other way than from some index on. Each
+    comparison's bracket is halved where its row lies, so the rows are read once and never joined.
+    """
+    months = calendar(periods)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values = terms_of(batch, names)
+            fails, pays = np.full(batch.num_rows, -1), np.full(batch.num_rows, size)
+            while len(rows := np.nonzero(pays - fails > 1)[0]):
+                middle = (fails[rows] + pays[rows] + 1) // 2
+                leads, known = monthly_leads(vary({k: (v[rows], given[rows]) for k, (v, given) in values.items()}, middle), months)
+                ahead = (known & (leads > 0)).any(axis=1)
+                pays[rows[ahead]], fails[rows[~ahead]] = middle[ahead], middle[~ahead]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pays.astype(np.int32), mask=pays == size)], ["comparison_id", "index"])
+
+    return inputs.select("comparison_id", *names).mapInArrow(search, "comparison_id bigint, index int")
+
+
 def outcomes(inputs: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Break-even month and lead, and the final lead, one row per row of ``inputs``.
 

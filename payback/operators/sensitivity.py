@@ -4,18 +4,16 @@ Sweeps cross each comparison with a short list of parameter values and run
 the model once for each variant, which needs no shuffle.
 
 Threshold searches (the smallest growth rate, the largest fee multiplier at
-which a comparison still breaks even) use a k-ary bisection over the
-parameter grid, run for all comparisons at once: each round tests a few
-candidate grid points per comparison and narrows its bracket. The bracket
-state is checkpointed to the session's checkpoint folder every round, so the
-lineage stays short and a lost executor recomputes one round at most.
+which a comparison still breaks even) halve a bracket on the parameter grid,
+for each comparison where its row lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,59 +103,6 @@ def growth_rate_sweep(
 # ---------------------------------------------------------------------------
 
 
-def smallest_passing_index(
-    inputs: DataFrame,
-    periods: DataFrame,
-    apply: Callable[[DataFrame, Column], DataFrame],
-    grid_size: int,
-    candidates_per_round: int = 3,
-) -> DataFrame:
-    """Per comparison, the smallest grid index whose variant breaks even.
-
-    ``apply(inputs, index)`` returns the inputs with the parameter set from
-    the integer column ``index``; breaking even must be monotone
-    (non-decreasing) in the index. Returns ``comparison_id, index`` with a
-    null index when no grid point passes.
-
-    Invariant per comparison: the answer lies in ``(lo, hi]``, where ``lo``
-    fails (or is -1) and ``hi`` passes (or is ``grid_size``, past the grid).
-    """
-    base = inputs.checkpoint()
-    state = base.select("comparison_id", F.lit(-1).alias("lo"), F.lit(grid_size).alias("hi")).checkpoint()
-    k = candidates_per_round
-    while True:
-        open_ = state.where(F.col("hi") - F.col("lo") > F.lit(1))
-        if open_.limit(1).count() == 0:
-            break
-        span = F.col("hi") - F.col("lo")
-        steps = F.array(*[F.lit(j) for j in range(1, k + 1)])
-        candidates = F.array_distinct(
-            F.transform(steps, lambda j: F.col("lo") + F.ceil(j * span / F.lit(k + 1)).cast("int"))
-        )
-        tried = open_.select("comparison_id", "lo", "hi", F.explode(candidates).alias("index")).where(
-            (F.col("index") > F.col("lo")) & (F.col("index") < F.col("hi"))
-        )
-        variants = apply(tried.select("comparison_id", "index").join(base, "comparison_id"), F.col("index"))
-        keys = ["comparison_id", "index"]
-        outcome = _outcomes(variants, periods, keys).select(
-            *keys, F.col("break_even_month").isNotNull().alias("passes")
-        )
-        bounds = outcome.groupBy("comparison_id").agg(
-            F.max(F.when(~F.col("passes"), F.col("index"))).alias("new_lo"),
-            F.min(F.when(F.col("passes"), F.col("index"))).alias("new_hi"),
-        )
-        state = (
-            state.join(bounds, "comparison_id", "left")
-            .select(
-                "comparison_id",
-                F.greatest(F.col("lo"), F.coalesce(F.col("new_lo"), F.col("lo"))).alias("lo"),
-                F.least(F.col("hi"), F.coalesce(F.col("new_hi"), F.col("hi"))).alias("hi"),
-            )
-            .checkpoint()
-        )
-    return state.select("comparison_id", F.when(F.col("hi") < F.lit(grid_size), F.col("hi")).alias("index"))
-
-
 GROWTH_GRID_STEPS = 10_000  # 0.0000 to 1.0000 in steps of 0.0001
 
 
@@ -167,17 +112,18 @@ def growth_needed_for_payback(scenarios: DataFrame, fees: DataFrame, periods: Da
     Null when no grid value works, or when the sponsored base value is null,
     zero or negative (then growth cannot help monotonically).
     """
-    inputs = model.comparison_inputs(scenarios, fees)
-    searchable = inputs.where(F.col("s_base_value_add_year1_gbp") > F.lit(0))
+    inputs = model.comparison_inputs(scenarios, fees).withColumns(model.monthly_charges() | model.monthly_terms())
+    rates = (Decimal(index) / GROWTH_GRID_STEPS for index in range(GROWTH_GRID_STEPS + 1))
+    factors = np.array([float(1 + (rate / 12).quantize(Decimal("1e-10"), ROUND_HALF_UP)) for rate in rates])
 
-    def apply(df: DataFrame, index: Column) -> DataFrame:
-        rate = as_decimal(index.cast(T.DecimalType(10, 0)) / F.lit(Decimal(GROWTH_GRID_STEPS)), 10, 6)
-        return df.withColumn("s_growth_rate_yearly", rate)
+    def at_rate(values: dict[str, outcomes.Known], index: np.ndarray) -> dict[str, outcomes.Known]:
+        base, given = values["_base"]
+        return values | {"_base": (base, given & (base > 0)), "_growth_factor": (factors[index], np.ones(len(index), bool))}
 
-    found = smallest_passing_index(searchable, periods, apply, GROWTH_GRID_STEPS + 1)
+    spread = inputs.repartitionByRange(model.grid_partitions(inputs), "comparison_id")
+    found = outcomes.smallest_paying_index(spread, periods, outcomes.TERMS, at_rate, len(factors))
     rate = as_decimal(F.col("index").cast(T.DecimalType(10, 0)) / F.lit(Decimal(GROWTH_GRID_STEPS)), 10, 4)
-    answers = found.select("comparison_id", rate.alias("required_growth_rate"))
-    return inputs.select("comparison_id").join(answers, "comparison_id", "left")
+    return found.select("comparison_id", rate.alias("required_growth_rate"))
 
 
 FEE_GRID_STEPS = 10_000  # multipliers 0.00 to 100.00 in steps of 0.01
@@ -190,15 +136,25 @@ def max_fee_multiplier(scenarios: DataFrame, fees: DataFrame, periods: DataFrame
     non-decreasing in the index and the smallest passing index is the
     largest passing multiplier. Null when even 0 fails.
     """
-    inputs = model.comparison_inputs(scenarios, fees)
-
-    def multiplier(index: Column) -> Column:
-        return as_decimal((F.lit(FEE_GRID_STEPS) - index).cast(T.DecimalType(10, 0)) / F.lit(Decimal(100)), 5, 2)
-
-    def apply(df: DataFrame, index: Column) -> DataFrame:
-        return _scale_fees(df, multiplier(index))
-
-    found = smallest_passing_index(inputs, periods, apply, FEE_GRID_STEPS + 1)
-    return found.select(
-        "comparison_id", F.when(F.col("index").isNotNull(), multiplier(F.col("index"))).alias("max_fee_multiplier")
-    )
+    in_pence = {f"_{name}": (F.col(name) * F.lit(100)).cast("long") for name in FEE_COLUMNS}
+    inputs = model.comparison_inputs(scenarios, fees).withColumns(model.monthly_terms() | in_pence)
+
+    def at_multiplier(values: dict[str, outcomes.Known], index: np.ndarray) -> dict[str, outcomes.Known]:
+        scaled = {name: _quotient(values[f"_{name}"][0] * (FEE_GRID_STEPS - index), 100) for name in FEE_COLUMNS}
+        given = {name: values[f"_{name}"][1] for name in FEE_COLUMNS}
+        charge, licence, visa = "skills_charge_gbp", "licence_fee_gbp", "visa_cost_gbp"
+        return values | {
+            "_recurring_u": (_quotient(scaled[charge] * 10_000, 12), given[charge]),
+            "_one_off_c": (scaled[licence] + scaled[visa], given[licence] & given[visa]),
+        }
+
+    names = [*(name for name in outcomes.TERMS if name not in model.monthly_charges()), *in_pence]
+    spread = inputs.repartitionByRange(model.grid_partitions(inputs), "comparison_id")
+    found = outcomes.smallest_paying_index(spread, periods, names, at_multiplier, FEE_GRID_STEPS + 1)
+    multiplier = as_decimal((F.lit(FEE_GRID_STEPS) - F.col("index")).cast(T.DecimalType(10, 0)) / F.lit(Decimal(100)), 5, 2)
+    return found.select("comparison_id", multiplier.alias("max_fee_multiplier"))
+
+
+def _quotient(amount: np.ndarray, divisor: int) -> np.ndarray:
+    """Whole amounts divided by an even number, rounded half away from zero."""
+    return np.sign(amount) * ((np.abs(amount) + divisor // 2) // divisor)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payback.operators import sensitivity
-from payback.session import ensure_checkpoint_dir
 from payback.sources.tables import read_model_inputs
 
 
@@ -22,10 +21,8 @@ def growth_rate_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growth_needed_for_payback(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return sensitivity.growth_needed_for_payback(*read_model_inputs(spark, folder))
 
 
 def max_fee_multiplier(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return sensitivity.max_fee_multiplier(*read_model_inputs(spark, folder))

@@ -81,3 +81,11 @@ def test_sweeps_have_one_row_per_comparison_and_value(spark, inputs):
     n = scenarios.select("comparison_id").distinct().count()
     assert sensitivity.rehire_cycle_sweep(scenarios, fees, periods).count() == n * len(sensitivity.REHIRE_CYCLES)
     assert sensitivity.growth_rate_sweep(scenarios, fees, periods).count() == n * len(sensitivity.GROWTH_RATES)
+
+
+def test_threshold_searches_read_their_rows_once(spark, inputs):
+    """One pass finds the answers: no join of comparisons with themselves, and no stored state between rounds."""
+    for search in (sensitivity.growth_needed_for_payback, sensitivity.max_fee_multiplier):
+        plan = search(*inputs)._jdf.queryExecution().executedPlan().toString()
+        assert "Scan ExistingRDD" not in plan and "SortMergeJoin" not in plan
+        assert plan.count("MapInArrow") == 1
