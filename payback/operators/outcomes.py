@@ -131,6 +131,7 @@ def outcomes(inputs: DataFrame, periods: DataFrame, keys: Sequence[str]) -> Data
     """Break-even month and lead, and the final lead, one row per row of ``inputs``.
 
     The same as :func:`payback.operators.reports.per_comparison_outcome` of the monthly grid, if ``keys`` are unique.
+    Those of the :data:`TERMS` that ``inputs`` has already are not worked out again.
     """
     months = calendar(periods)
 
@@ -146,7 +147,8 @@ def outcomes(inputs: DataFrame, periods: DataFrame, keys: Sequence[str]) -> Data
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *found], [*keys, "month", "lead", "final"])
 
-    rows = inputs.withColumns(model.monthly_charges() | model.monthly_terms()).select(*keys, *TERMS)
+    missing = {name: term for name, term in (model.monthly_charges() | model.monthly_terms()).items() if name not in inputs.columns}
+    rows = inputs.withColumns(missing).select(*keys, *TERMS)
     schema = rows.select(*keys).schema.add("month", T.IntegerType()).add("lead", T.LongType()).add("final", T.LongType())
     return rows.mapInArrow(judge, schema).select(
         *keys,

@@ -1,7 +1,7 @@
 """What-if analyses: rerun the model with changed assumptions.
 
 Sweeps cross each comparison with a short list of parameter values and run
-the model once for each variant, which needs no shuffle.
+the model once for each variant, after dealing the comparisons out evenly.
 
 Threshold searches (the smallest growth rate, the largest fee multiplier at
 which a comparison still breaks even) halve a bracket on the parameter grid,
@@ -29,10 +29,16 @@ def _scale_fees(inputs: DataFrame, multiplier: Column) -> DataFrame:
     return inputs.withColumns({c: as_decimal(pence(F.col(c) * multiplier), 12, 2) for c in FEE_COLUMNS})
 
 
-def _with_values(inputs: DataFrame, name: str, values: Sequence, data_type: T.DataType) -> DataFrame:
-    """Cross each comparison with a literal list of parameter values (a bounded array)."""
-    literal = F.array(*[F.lit(v).cast(data_type) for v in values])
-    return inputs.withColumn(name, F.explode(literal))
+def _variants(scenarios: DataFrame, fees: DataFrame, name: str, values: Sequence, data_type: T.DataType, varied: Sequence[str]) -> DataFrame:
+    """Cross each comparison with a literal list of parameter values (a bounded array).
+
+    All monthly terms but the ``varied`` ones are the same for every value. They are worked out below a shuffle, since
+    generated code would otherwise put them off into the loop over the values. It also deals the variants out evenly.
+    """
+    inputs = model.comparison_inputs(scenarios, fees)
+    terms = {k: v for k, v in (model.monthly_charges() | model.monthly_terms()).items() if k not in varied}
+    spread = inputs.withColumns(terms).repartitionByRange(model.grid_partitions(inputs), "comparison_id")
+    return spread.withColumn(name, F.explode(F.array(*[F.lit(v).cast(data_type) for v in values])))
 
 
 def _outcomes(inputs: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +56,7 @@ def fee_shock_sensitivity(
     scenarios: DataFrame, fees: DataFrame, periods: DataFrame, multipliers: Sequence[Decimal] = FEE_MULTIPLIERS
 ) -> DataFrame:
     """Break-even month and final lead of every comparison under each fee multiplier."""
-    inputs = _with_values(model.comparison_inputs(scenarios, fees), "fee_multiplier", multipliers, T.DecimalType(4, 2))
+    inputs = _variants(scenarios, fees, "fee_multiplier", multipliers, T.DecimalType(4, 2), list(model.monthly_charges()))
     inputs = _scale_fees(inputs, F.col("fee_multiplier"))
     keys = ["comparison_id", "fee_multiplier"]
     return _outcomes(inputs, periods, keys).select(
@@ -65,7 +71,7 @@ def rehire_cycle_sweep(
     scenarios: DataFrame, fees: DataFrame, periods: DataFrame, cycles: Sequence[int] = REHIRE_CYCLES
 ) -> DataFrame:
     """Break-even and final lead per comparison with the baseline rehiring every ``c`` months."""
-    inputs = _with_values(model.comparison_inputs(scenarios, fees), "cycle", cycles, T.IntegerType())
+    inputs = _variants(scenarios, fees, "cycle", cycles, T.IntegerType(), ["_cycle"])
     inputs = inputs.withColumn(
         "n_rehire_cycle_months", F.when(_resolved("n_"), F.col("cycle")).otherwise(F.col("n_rehire_cycle_months"))
     )
@@ -85,7 +91,7 @@ def growth_rate_sweep(
     scenarios: DataFrame, fees: DataFrame, periods: DataFrame, rates: Sequence[Decimal] = GROWTH_RATES
 ) -> DataFrame:
     """Break-even and final lead per comparison with the sponsored value growing at each rate."""
-    inputs = _with_values(model.comparison_inputs(scenarios, fees), "growth", rates, T.DecimalType(10, 6))
+    inputs = _variants(scenarios, fees, "growth", rates, T.DecimalType(10, 6), ["_growth_factor"])
     inputs = inputs.withColumn(
         "s_growth_rate_yearly", F.when(_resolved("s_"), F.col("growth")).otherwise(F.col("s_growth_rate_yearly"))
     )

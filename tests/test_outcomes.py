@@ -35,3 +35,10 @@ def test_outcomes_equal_the_grid(spark):
 def test_sweeps_sort_no_monthly_rows(spark):
     plan = sensitivity.rehire_cycle_sweep(*frames(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_sweeps_work_out_unchanged_amounts_once(spark):
+    """Above the shuffle, where each comparison has a row for every value, only the varied amount is left to divide."""
+    for sweep, divisions in ((sensitivity.fee_shock_sensitivity, 1), (sensitivity.growth_rate_sweep, 1), (sensitivity.rehire_cycle_sweep, 0)):
+        plan = sweep(*frames(spark))._jdf.queryExecution().executedPlan().toString()
+        assert plan.partition("Exchange rangepartitioning")[0].count("/ 12.0") == divisions
