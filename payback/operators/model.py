@@ -16,22 +16,25 @@ on ``comparison_id``, with map-side partial aggregation so a hot comparison
 collapses before the shuffle). That row is joined to the broadcast fee
 schedule, range-partitioned by ``comparison_id`` into a fixed number of partitions and
 crossed with the broadcast calendar, giving one *wide* row per comparison and
-month that carries both arms. The running totals are a window partitioned by
-the same key, so it reuses that partitioning and adds no shuffle. Every
-long-form series is a projection of the wide grid, and every per-comparison
-report an aggregate on the same partitioning.
+month that carries both arms. Running totals are worked out before that, as one
+array per comparison, so the months are never sorted. Every long-form series is
+a projection of the wide grid, and every per-comparison report an aggregate on
+the same partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payback import schemas
+from payback.functions import series as arrays
 from payback.functions.money import as_decimal, pence, pence_from_double, per_month
 
 S, N = schemas.SPONSORED, schemas.BASELINE
@@ -220,8 +223,8 @@ def monthly_wide(
       ``year_num``, the 12-month model year.
 
     Running totals skip null nets and stay null until the first non-null one.
-    Columns a caller does not select are pruned, and the window disappears
-    from plans that never read a running total.
+    Columns a caller does not select are pruned, and so are the arrays behind
+    them.
     """
     # Everything that is constant within a comparison is computed once per
     # comparison, before the calendar multiplies the rows. It must lie below
@@ -241,17 +244,28 @@ def monthly_wide(
     terms = monthly_terms() if dated_fees is not None else monthly_charges() | monthly_terms()
     per_comparison = inputs.withColumns(terms).repartitionByRange(grid_partitions(inputs), *keys)
     m = F.col("month_index")
-    grid = per_comparison.crossJoin(periods.select("month_index", "period_start_date"))
+    months = arrays.calendar(periods)
+    place = F.array_position(F.array(*[F.lit(int(month)) for month in months]).cast("array<int>"), m).cast("int") - F.lit(1)
+    calendar = periods.select("month_index", "period_start_date", place.alias("_at"))
+
+    # What compounds or adds up over the months is worked out as arrays, one per comparison, before the calendar
+    # multiplies the rows. So no row per month is ever sorted.
+    series_of = {"_benefits": arrays.by_month(arrays.BENEFIT_TERMS, months, arrays.sponsored_benefits)}
+    if dated_fees is None:
+        series_of["_s_totals"] = arrays.by_month(arrays.TERMS, months, arrays.sponsored_total)
+        series_of["_n_totals"] = arrays.by_month(arrays.TERMS, months, arrays.baseline_total)
+    grid = per_comparison.withColumns(series_of).crossJoin(F.broadcast(calendar))
     if dated_fees is not None:
         grid = attach_fees(grid, dated_fees.withColumns(monthly_charges()), ["month_index"])
 
-    # Sponsored arm: compounding benefit in double precision, fees as costs.
-    compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")
     s_one_off_u = F.when(m == F.lit(1), F.col("_one_off_c") * F.lit(10_000)).otherwise(F.lit(0))
 
     # Baseline arm: flat benefit, a hire in month 1 and every |cycle| months after.
     hire_month = F.try_mod((m - F.lit(1)).cast("long"), F.col("_cycle")) == F.lit(0)
     n_cost_c = F.when(hire_month, F.col("_hire_c")).otherwise(F.lit(0))
+    has_terms = reduce(and_, [F.col(name).isNotNull() for name in arrays.BENEFIT_TERMS])
+    benefit = F.get("_benefits", F.col("_at"))
+    totals = {} if dated_fees is not None else {f"{arm}_cum_net_c": F.get(f"_{arm}_totals", F.col("_at")) for arm in ("s", "n")}
 
     series = grid.select(
         *keys,
@@ -263,31 +277,34 @@ def monthly_wide(
         "licence_fee_gbp",
         "skills_charge_gbp",
         "visa_cost_gbp",
-        compound.alias("_compound"),
         F.col("_recurring_u").alias("s_cost_recurring_u"),
         s_one_off_u.cast("long").alias("s_cost_one_off_u"),
         (F.col("_recurring_u") + s_one_off_u).cast("long").alias("s_cost_u"),
         F.col("_flat_c").alias("n_benefit_c"),
         n_cost_c.cast("long").alias("n_cost_c"),
+        benefit.alias("s_benefit_c"),
+        (has_terms & benefit.isNull()).alias("s_beyond"),
+        *[total.alias(name) for name, total in totals.items()],
     )
-    series = series.withColumn("s_benefit_c", pence_of_double("_compound"))
-    series = series.withColumn("s_beyond", F.col("_compound").isNotNull() & F.col("s_benefit_c").isNull())
     series = series.withColumns(
         {
             "s_net_c": _net_pence("s_benefit_c", "s_cost_u"),
             "n_net_c": F.col("n_benefit_c") - F.col("n_cost_c"),
         }
     )
+    if dated_fees is not None:
+        series = series.withColumns(_running_totals(keys))
+    return with_amounts(series)
+
 
+def _running_totals(keys: Sequence[str]) -> dict[str, Column]:
+    """Both arms' cumulative net where the costs of a month are known only in its row."""
     running = Window.partitionBy(*keys).orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = series.withColumns(
-        {
-            # After a month beyond the money range the running total is unknown, not the sum of the other months.
-            "s_cum_net_c": F.when(~F.max("s_beyond").over(running), _in_range(F.try_sum("s_net_c").over(running))),
-            "n_cum_net_c": F.sum("n_net_c").over(running),
-        }
-    )
-    return with_amounts(series.drop("_compound"))
+    return {
+        # After a month beyond the money range the running total is unknown, not the sum of the other months.
+        "s_cum_net_c": F.when(~F.max("s_beyond").over(running), _in_range(F.try_sum("s_net_c").over(running))),
+        "n_cum_net_c": F.sum("n_net_c").over(running),
+    }
 
 
 #: The columns from which :func:`with_amounts` makes all others of the grid that the monthly and yearly series need.
