@@ -1,9 +1,8 @@
 """Reports over the monthly grid.
 
 Every per-comparison report here is one aggregate over the wide grid of
-:mod:`payback.operators.model`. The grid is already hash-partitioned on
-``comparison_id`` (and sorted by it within partitions after the running-total
-window), so these aggregates add no shuffle. Only the reports that regroup
+:mod:`payback.operators.model`. The grid is already partitioned on
+``comparison_id``, so these aggregates add no shuffle. Only the reports that regroup
 comparisons by segment or rank them shuffle, and they do so on one row per
 comparison.
 """

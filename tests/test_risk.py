@@ -47,3 +47,28 @@ def test_factors_fill_the_range_evenly():
     for a in range(6):
         for b in range(a):
             assert np.allclose(np.bincount(2 * halves[a] + halves[b], minlength=4) / 2_048, 0.25, atol=0.02)
+
+
+def test_the_short_way_between_hires_agrees_with_every_month():
+    draw = np.random.default_rng(5)
+    n, months = 400, list(range(1, 61))
+    names = (*risk._UNCERTAIN, *risk._CERTAIN)
+    highest = (60_000, 0.15, 6_000, 70_000, 15_000, 7_500, 1_000, 1_476, 1_000)
+    values = {name: draw.uniform(0, top, n) for name, top in zip(names, highest, strict=False)}
+    values["n_rehire_cycle_months"] = draw.choice([0, 1, 6, 7, 24, 60, 61, -12, np.nan], n)
+    values["s_growth_rate_yearly"][:60] = np.repeat([0, -0.1, np.nan], 20)
+    values["n_recruitment_cost_per_hire_gbp"][60:80] = np.nan
+    values["licence_fee_gbp"][80:100] = np.nan
+    factors = risk.even_factors(256, 6, 0.2)
+    with np.errstate(all="ignore"):
+        for calendar in (months, months[3:], months[:1]):
+            expected = risk.lead_probabilities(values, calendar, factors)
+            assert np.array_equal(risk.estimate_probabilities(values, calendar, factors), expected)
+        assert 0.1 < expected[0].mean() < 0.9
+
+
+def test_short_way_works_out_few_months(monkeypatch):
+    values = dict.fromkeys((*risk._UNCERTAIN, *risk._CERTAIN), np.full(3, 24.0))
+    values["s_growth_rate_yearly"] = np.full(3, 0.1)
+    monkeypatch.setattr(risk, "lead_probabilities", None)  # the way through every month is not taken
+    assert len(risk.estimate_probabilities(values, list(range(1, 61)), risk.even_factors(64, 6, 0.2))[0]) == 3
