@@ -207,20 +207,28 @@ def monthly_terms() -> dict[str, Column]:
 
 
 def monthly_wide(
-    inputs: DataFrame, periods: DataFrame, keys: Sequence[str] = KEY, dated_fees: DataFrame | None = None
+    inputs: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str] = KEY,
+    dated_fees: DataFrame | None = None,
+    dealt_by: Sequence[str] | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """One row per comparison (per ``keys``) and period, with both arms' series.
 
     ``inputs`` is the output of :func:`comparison_inputs` (or a variant of it
     with extra key columns). With ``dated_fees``, a :func:`fee_schedule` by ``month_index``, each month is charged at
-    its own fees and ``inputs`` need none. Columns added per month:
+    its own fees and ``inputs`` need none. Rows that share the ``dealt_by`` columns, by default all ``keys``, lie in one
+    partition. With ``in_place``, Spark also knows that they do, so that windows over the months and sums by ``dealt_by``
+    need no shuffle; each month is then worked out in its own row, and running totals need a sort. Columns added per month:
 
     * ``s_benefit_gbp``, ``s_cost_recurring_gbp``, ``s_cost_one_off_gbp``,
       ``s_cost_gbp``, ``s_net_gbp``, ``s_cum_net_gbp`` for the sponsored arm;
     * ``n_benefit_gbp``, ``n_cost_gbp``, ``n_net_gbp``, ``n_cum_net_gbp`` for
       the baseline;
     * ``sponsorship_minus_no``, the lead of sponsorship's running total, and
-      ``year_num``, the 12-month model year.
+      ``year_num``, the 12-month model year;
+    * ``lead_before_c``, the lead in pence one month of the calendar earlier.
 
     Running totals skip null nets and stay null until the first non-null one.
     Columns a caller does not select are pruned, and so are the arrays behind
@@ -242,7 +250,7 @@ def monthly_wide(
     # long arithmetic inside generated code; decimals are made only for the
     # columns a query selects.
     terms = monthly_terms() if dated_fees is not None else monthly_charges() | monthly_terms()
-    per_comparison = inputs.withColumns(terms).repartitionByRange(grid_partitions(inputs), *keys)
+    per_comparison = inputs.withColumns(terms).repartitionByRange(grid_partitions(inputs), *(dealt_by or keys))
     m = F.col("month_index")
     months = arrays.calendar(periods)
     place = F.array_position(F.array(*[F.lit(int(month)) for month in months]).cast("array<int>"), m).cast("int") - F.lit(1)
@@ -250,11 +258,16 @@ def monthly_wide(
 
     # What compounds or adds up over the months is worked out as arrays, one per comparison, before the calendar
     # multiplies the rows. So no row per month is ever sorted.
-    series_of = {"_benefits": arrays.by_month(arrays.BENEFIT_TERMS, months, arrays.sponsored_benefits)}
-    if dated_fees is None:
-        series_of["_s_totals"] = arrays.by_month(arrays.TERMS, months, arrays.sponsored_total)
-        series_of["_n_totals"] = arrays.by_month(arrays.TERMS, months, arrays.baseline_total)
-    grid = per_comparison.withColumns(series_of).crossJoin(F.broadcast(calendar))
+    in_place = in_place or dated_fees is not None
+    if not in_place:
+        per_comparison = per_comparison.withColumns(
+            {
+                "_benefits": arrays.by_month(arrays.BENEFIT_TERMS, months, arrays.sponsored_benefits),
+                "_s_totals": arrays.by_month(arrays.TERMS, months, arrays.sponsored_total),
+                "_n_totals": arrays.by_month(arrays.TERMS, months, arrays.baseline_total),
+            }
+        )
+    grid = per_comparison.crossJoin(F.broadcast(calendar))
     if dated_fees is not None:
         grid = attach_fees(grid, dated_fees.withColumns(monthly_charges()), ["month_index"])
 
@@ -263,9 +276,16 @@ def monthly_wide(
     # Baseline arm: flat benefit, a hire in month 1 and every |cycle| months after.
     hire_month = F.try_mod((m - F.lit(1)).cast("long"), F.col("_cycle")) == F.lit(0)
     n_cost_c = F.when(hire_month, F.col("_hire_c")).otherwise(F.lit(0))
-    has_terms = reduce(and_, [F.col(name).isNotNull() for name in arrays.BENEFIT_TERMS])
-    benefit = F.get("_benefits", F.col("_at"))
-    totals = {} if dated_fees is not None else {f"{arm}_cum_net_c": F.get(f"_{arm}_totals", F.col("_at")) for arm in ("s", "n")}
+    if in_place:
+        compound = F.col("_base") * F.pow(F.col("_growth_factor"), (m - F.lit(1)).cast("double")) + F.col("_loyalty")
+        grid = grid.withColumn("_compound", compound)
+        benefit, has_terms, totals = pence_of_double("_compound"), F.col("_compound").isNotNull(), {}
+    else:
+        at, before = F.col("_at"), F.col("_at") - F.lit(1)
+        benefit = F.get("_benefits", at)
+        has_terms = reduce(and_, [F.col(name).isNotNull() for name in arrays.BENEFIT_TERMS])
+        totals = {f"{arm}_cum_net_c": F.get(f"_{arm}_totals", at) for arm in ("s", "n")}
+        totals["lead_before_c"] = F.get("_s_totals", before) - F.get("_n_totals", before)
 
     series = grid.select(
         *keys,
@@ -292,13 +312,15 @@ def monthly_wide(
             "n_net_c": F.col("n_benefit_c") - F.col("n_cost_c"),
         }
     )
-    if dated_fees is not None:
+    if in_place:
         series = series.withColumns(_running_totals(keys))
+        lead = F.col("s_cum_net_c") - F.col("n_cum_net_c")
+        series = series.withColumn("lead_before_c", F.lag(lead).over(Window.partitionBy(*keys).orderBy("month_index")))
     return with_amounts(series)
 
 
 def _running_totals(keys: Sequence[str]) -> dict[str, Column]:
-    """Both arms' cumulative net where the costs of a month are known only in its row."""
+    """Both arms' cumulative net from the rows of the months."""
     running = Window.partitionBy(*keys).orderBy("month_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return {
         # After a month beyond the money range the running total is unknown, not the sum of the other months.
@@ -409,9 +431,9 @@ def pence_of_double(name: str) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("long")).when(clear, fast).otherwise(exact)
 
 
-def build_wide(scenarios: DataFrame, fees: DataFrame, periods: DataFrame) -> DataFrame:
-    """The wide monthly grid for every comparison in ``scenarios``."""
-    return monthly_wide(comparison_inputs(scenarios, fees), periods)
+def build_wide(scenarios: DataFrame, fees: DataFrame, periods: DataFrame, in_place: bool = False) -> DataFrame:
+    """The wide monthly grid for every comparison in ``scenarios``; see :func:`monthly_wide`."""
+    return monthly_wide(comparison_inputs(scenarios, fees), periods, in_place=in_place)
 
 
 # ---------------------------------------------------------------------------

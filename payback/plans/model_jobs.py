@@ -15,10 +15,10 @@ from payback.session import ensure_checkpoint_dir
 from payback.sources.tables import read_model_inputs, read_table
 
 
-def wide_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide monthly grid of every comparison in the folder's scenarios."""
+def wide_grid(spark: SparkSession, folder: str, in_place: bool = False) -> DataFrame:
+    """Wide monthly grid of every comparison in the folder's scenarios. ``in_place`` suits windows over the months."""
     scenarios, fees, periods = read_model_inputs(spark, folder)
-    return model.build_wide(scenarios, fees, periods)
+    return model.build_wide(scenarios, fees, periods, in_place)
 
 
 def params_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def cumulative_trough(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_reversals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lead_reversals(wide_grid(spark, folder))
+    return reports.lead_reversals(wide_grid(spark, folder, in_place=True))
 
 
 def months_in_lead(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def fee_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discounted_payback(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.discounted_payback(wide_grid(spark, folder))
+    return valuation.discounted_payback(wide_grid(spark, folder, in_place=True))
 
 
 def break_even_by_fee_version(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,3 +95,19 @@ def test_plans_that_start_years_apart(spark, case):
     for r in table.collect():
         own[r.employer_id].append(r)
     assert found == {k: _plain_payback(p, grid) for k, p in own.items()}
+
+
+def test_large_employers_are_spread_with_the_same_result(spark, case):
+    folder, _, _ = case
+    inputs = read_model_inputs(spark, folder)
+    merged = employers.merge_plans(employers.judge_plans(read_table(spark, folder, "hiring_plans"), inputs[0]))
+    for report in (employers.cash_plan, employers.employer_payback):
+        assert set(report(merged, *inputs, many=2).collect()) == set(report(merged, *inputs).collect())
+
+
+def test_months_are_added_up_where_they_are_made(spark, data_root, capsys):
+    inputs = read_model_inputs(spark, os.path.join(data_root, "sf0.001"))
+    plans = read_table(spark, os.path.join(data_root, "sf0.001"), "hiring_plans")
+    employers.cash_plan(employers.merge_plans(employers.judge_plans(plans, inputs[0])), *inputs).explain()
+    above_the_months = capsys.readouterr().out.split("BroadcastNestedLoopJoin")[0]
+    assert "HashAggregate" in above_the_months and "Exchange" not in above_the_months
